@@ -14,21 +14,33 @@ from pyspark.sql import types as T
 
 from brinelake.schemas import MERGE_ON_READ_PROPERTIES
 
+# Tables fed by a stream sink: they only grow, and each version is a prefix of them.
+STREAM_FED = frozenset({"bronze_stream"})
+
 
 class Lakehouse:
     """Named tables in `schema`, stored under `root`."""
 
-    def __init__(self, spark: SparkSession, root: str, schema: str, table_format: str = "parquet"):
+    def __init__(
+        self, spark: SparkSession, root: str, schema: str, table_format: str = "parquet", use_catalog: bool = True
+    ):
+        """`use_catalog=False` writes and reads tables by folder only, skipping
+        catalog updates on every write; `publish` then registers them once."""
         self.spark = spark
+        self.use_catalog = use_catalog
         self.root = root.rstrip("/")
         self.schema = schema
         self.table_format = table_format
         self._generation: dict[str, int] = {}
+        self.snapshot_id: int | None = None
+        self._schemas: dict[str, T.StructType] = {}
 
     # Catalog -----------------------------------------------------------------
 
     def create_schema(self) -> None:
         """Create the schema if absent; creating it again is not an error."""
+        if not self.use_catalog:
+            return
         self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{self.schema}` LOCATION '{self.root}/_catalog'")
 
     def list_schemas(self) -> DataFrame:
@@ -44,10 +56,14 @@ class Lakehouse:
 
     def exists(self, name: str) -> bool:
         """Whether the table exists; a missing name is not an error."""
-        return self.spark.catalog.tableExists(name, self.schema)
+        return self.spark.catalog.tableExists(f"{self.schema}.{name}")
 
     def read(self, name: str) -> DataFrame:
         """Scan a table by name."""
+        if not self.use_catalog:
+            schema = self._schemas.get(name)
+            reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+            return reader.format(self.table_format).load(self.location(name))
         return self.spark.table(self.qualified(name))
 
     def sql(self, text: str) -> DataFrame:
@@ -68,13 +84,37 @@ class Lakehouse:
     def generation(self, name: str) -> int:
         return self._generation.get(name, 0)
 
+    def table_root(self, name: str) -> str:
+        """The folder holding every generation and version of a table."""
+        return f"{self.root}/tables/{name}"
+
+    def base_location(self, name: str) -> str:
+        """The folder of a table's current generation."""
+        return f"{self.table_root(name)}/generation={self.generation(name)}"
+
     def location(self, name: str) -> str:
-        """The folder currently holding a table's files."""
-        return f"{self.root}/tables/{name}/gen-{self.generation(name)}"
+        """The folder a write goes to.
+
+        While a snapshot id is set, every overwrite goes to a folder of its
+        own (snapshot_id=<id>), so earlier versions stay readable, as in a
+        table format that keeps snapshots. Stream sinks keep one folder.
+        """
+        if self.snapshot_id is None or name in STREAM_FED:
+            return self.base_location(name)
+        return f"{self.base_location(name)}/snapshot_id={self.snapshot_id}"
 
     def checkpoint_location(self, name: str) -> str:
         """The stream progress that belongs to the table's current folder."""
-        return f"{self.location(name)}/_checkpoint"
+        return f"{self.base_location(name)}/_checkpoint"
+
+    def publish(self, names: list[str]) -> None:
+        """Point catalog tables at the current folders (after folder-only writes)."""
+        for name in names:
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
+            self.spark.catalog.createTable(
+                f"{self.schema}.{name}", path=self.location(name), source=self.table_format, schema=self._schemas[name]
+            )
+            self.set_properties(name, MERGE_ON_READ_PROPERTIES)
 
     def new_generation(self, name: str) -> None:
         """Move a table to a new, empty folder with fresh stream progress.
@@ -82,13 +122,18 @@ class Lakehouse:
         The catalog entry is dropped (the files of an external table stay) and
         will be recreated at the new folder by the next write.
         """
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
+        if self.use_catalog:
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
         self._generation[name] = self.generation(name) + 1
 
     # Writes ------------------------------------------------------------------
 
     def overwrite(self, name: str, df: DataFrame) -> None:
         """Replace a table's contents wholesale with `df`."""
+        if not self.use_catalog:
+            self._schemas[name] = df.schema
+            df.write.format(self.table_format).mode("overwrite").save(self.location(name))
+            return
         (
             df.write.format(self.table_format)
             .mode("overwrite")
@@ -109,6 +154,9 @@ class Lakehouse:
 
     def register(self, name: str, schema: T.StructType) -> None:
         """Create an external table over the table's folder if it is not yet in the catalog."""
+        if not self.use_catalog:
+            self._schemas[name] = schema
+            return
         if not self.exists(name):
             self.spark.catalog.createTable(
                 f"{self.schema}.{name}", path=self.location(name), source=self.table_format, schema=schema

@@ -16,11 +16,13 @@ from pyspark.sql import functions as F
 
 from brinelake.operators import audit, marts, serving, silver, unify
 from brinelake.plans import refresh as refresh_plan
+from brinelake.plans import upsert
 from brinelake.plans.lakehouse import Lakehouse
 from brinelake.schemas import SILVER_COLUMNS, TABLE_ORDER
 from brinelake.sources.csv_drop import bronze_batch
 from brinelake.sources.inputs import read_input
 from brinelake.storage import new_folder, new_schema_name
+from brinelake.streaming import continuous
 from brinelake.streaming.landing import land_records, recorded_topic_stream
 
 LINES = "sale_feed_lines"
@@ -41,9 +43,9 @@ def topic_of(spark: SparkSession, folder: str) -> refresh_plan.TopicStream:
     return lambda: recorded_topic_stream(spark, folder, f"{MESSAGES}.parquet")
 
 
-def new_lakehouse(spark: SparkSession, prefix: str = "lakehouse") -> Lakehouse:
+def new_lakehouse(spark: SparkSession, prefix: str = "lakehouse", use_catalog: bool = True) -> Lakehouse:
     """An empty lakehouse with its own schema and folder under the shared root."""
-    return Lakehouse(spark, new_folder(spark, prefix), new_schema_name(prefix))
+    return Lakehouse(spark, new_folder(spark, prefix), new_schema_name(prefix), use_catalog=use_catalog)
 
 
 def refresh_into(spark: SparkSession, folder: str, lake: Lakehouse, **kwargs) -> Lakehouse:
@@ -357,3 +359,37 @@ def sql_over_layers(spark: SparkSession, folder: str) -> DataFrame:
           ON m.channel <=> s.channel
         """
     )
+
+
+# Incremental merge ----------------------------------------------------------------------
+
+
+def unified_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """The unified table maintained by per-run merges over the refresh schedule."""
+    table = upsert.replay_upserts(
+        spark,
+        new_folder(spark, "upsert"),
+        read_input(spark, folder, RUNS),
+        lines_of(spark, folder),
+        records_of(spark, folder),
+    )
+    return table.read()
+
+
+# Streaming jobs ---------------------------------------------------------------------------
+
+
+def silver_stream_continuous(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver rows produced inside the stream, in two runs that resume from the checkpoint."""
+    sink = new_folder(spark, "silver-stream")
+    topic = topic_of(spark, folder)
+    for _ in range(2):
+        continuous.silver_stream_job(topic(), sink, f"{sink}/_checkpoint")
+    return spark.read.parquet(sink).select(*SILVER_COLUMNS)
+
+
+def stream_daily_category(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily mart maintained from the message stream alone."""
+    sink = new_folder(spark, "stream-mart")
+    continuous.daily_mart_stream(topic_of(spark, folder)(), sink, f"{sink}/_checkpoint")
+    return continuous.daily_mart_from_contributions(spark.read.parquet(sink))

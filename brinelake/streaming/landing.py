@@ -11,7 +11,7 @@ from brinelake.sources.topic import bronze_stream_rows, sales_records
 
 
 def recorded_topic_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet") -> DataFrame:
-    """Stream a recorded topic: Parquet files of records (Kafka's columns) in a folder.
+    """Stream a recorded topic: Parquet files of records (Kafka's columns) under a folder.
 
     Each file is read once per checkpoint, so files added later are picked up
     by the next run and files already read are never read again.
@@ -19,6 +19,7 @@ def recorded_topic_stream(spark: SparkSession, folder: str, file_glob: str = "*.
     return (
         spark.readStream.schema(TOPIC_RECORD_SCHEMA)
         .option("pathGlobFilter", file_glob)
+        .option("recursiveFileLookup", "true")
         .parquet(folder)
     )
 

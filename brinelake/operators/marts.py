@@ -167,21 +167,28 @@ def top_categories_per_day(daily_mart: DataFrame, k: int = 3) -> DataFrame:
     return ranked.where(F.col("rank") <= k).select("sale_date", "rank", "category", "revenue")
 
 
-def approx_orders_by_day_category(unified: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct orders per day and category (HyperLogLog++, relative sd `rsd`).
-
-    With rsd=0.01 the sketch keeps exact counts for small groups, and larger
-    ones stay within a few percent.
+def approx_distinct(col: str, lg_k: int = 14):
+    """Estimated distinct non-null values with a mergeable HLL sketch (DataSketches).
+
+    Each task builds a small sketch per group and only sketches are shuffled.
+    With lg_k=14 small groups are counted exactly (the sketch keeps a list of
+    hashes until it fills) and larger ones have a relative standard error of
+    about 0.8%. The sketch skips empty strings, so every value gets a
+    one-character prefix first: values stay distinct, "" is counted and null
+    stays null.
     """
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("#"), F.col(col).cast("string")), lg_k))
+
+
+def approx_orders_by_day_category(unified: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Estimated distinct orders per UTC day and category."""
     return (
         unified.withColumn("sale_date", utc_date(F.col("sold_at")))
         .groupBy("sale_date", "category")
-        .agg(F.approx_count_distinct("sale_id", rsd).alias("approx_orders"))
+        .agg(approx_distinct("sale_id", lg_k).alias("approx_orders"))
     )
 
 
-def approx_customers_by_channel(unified: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct non-null customers per channel (HyperLogLog++)."""
-    return unified.groupBy("channel").agg(
-        F.approx_count_distinct("customer_id", rsd).alias("approx_customers")
-    )
+def approx_customers_by_channel(unified: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Estimated distinct non-null customers per channel."""
+    return unified.groupBy("channel").agg(approx_distinct("customer_id", lg_k).alias("approx_customers"))

@@ -30,7 +30,6 @@ def land_records(
     checkpoint: str,
     ingested_at: dt.datetime | None = None,
     topic: str = SALES_TOPIC,
-    max_records_per_batch: int | None = None,
 ) -> None:
     """Append the records not landed before to the bronze sink, then stop.
 

@@ -20,6 +20,17 @@ from brinelake.schemas import SALE_FIELDS, SILVER_COLUMNS
 _LINEAGE = ["_ingested_at", "_source"]
 
 
+def parse_once(row: Column) -> Column:
+    """Expand a struct built from a parser's output into columns, parsing each record once.
+
+    The optimizer pushes filters below projections by copying the projected
+    expression into the filter, so a filter on parsed fields would run the
+    JSON or CSV parser again. A one-element array expanded with `inline` is a
+    generator, which filters on its output cannot cross.
+    """
+    return F.inline(F.array(row))
+
+
 def _numeric(df: DataFrame, name: str) -> Column:
     """A field as double: numeric columns are cast, text is read as a number or null."""
     if isinstance(df.schema[name].dataType, T.StringType):
@@ -49,7 +60,8 @@ def stream_fields(bronze_stream: DataFrame, carry: tuple[str, ...] = ()) -> Data
 
     Columns named in `carry` (such as the broker timestamp) are kept.
     """
-    return bronze_stream.select(parse_payload(F.col("raw_payload")).alias("p"), *_LINEAGE, *carry).select(
+    parsed = F.struct(parse_payload(F.col("raw_payload")).alias("p"), *_LINEAGE, *carry)
+    return bronze_stream.select(parse_once(parsed)).select(
         *[F.col(f"p.{n}").alias(n) for n in SALE_FIELDS], *_LINEAGE, *carry
     )
 

@@ -42,7 +42,10 @@ def parse_drop_lines(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     field is null. Columns named in `keep` (such as file_name) are carried.
     """
     parsed = F.from_csv(F.col("line"), _TEXT_SCHEMA, _CSV_OPTIONS).alias("f")
-    return data_lines(lines).select(*keep, parsed).select(*keep, *[F.col(f"f.{n}").alias(n) for n in SALE_FIELDS])
+    # Expanding a one-element array parses each line once even when later
+    # filters test the parsed fields (see operators.silver.parse_once).
+    once = F.inline(F.array(F.struct(*keep, parsed)))
+    return data_lines(lines).select(once).select(*keep, *[F.col(f"f.{n}").alias(n) for n in SALE_FIELDS])
 
 
 def infer_numeric_fields(parsed: DataFrame) -> list[str]:

@@ -14,8 +14,9 @@ from pyspark.sql import types as T
 
 from brinelake.schemas import MERGE_ON_READ_PROPERTIES
 
-# Tables fed by a stream sink: they only grow, and each version is a prefix of them.
-STREAM_FED = frozenset({"bronze_stream"})
+# Tables that only grow while their generation lasts (the stream sink, and the
+# per-record cleaning of it): each version is the prefix of rows up to its stamp.
+STREAM_FED = frozenset({"bronze_stream", "silver_stream"})
 
 
 class Lakehouse:
@@ -58,10 +59,18 @@ class Lakehouse:
         """Whether the table exists; a missing name is not an error."""
         return self.spark.catalog.tableExists(f"{self.schema}.{name}")
 
+    def _folder_exists(self, path: str) -> bool:
+        jvm = self.spark.sparkContext._jvm
+        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return fs.exists(hadoop_path)
+
     def read(self, name: str) -> DataFrame:
         """Scan a table by name."""
         if not self.use_catalog:
             schema = self._schemas.get(name)
+            if schema is not None and not self._folder_exists(self.location(name)):
+                return self.spark.createDataFrame([], schema)
             reader = self.spark.read if schema is None else self.spark.read.schema(schema)
             return reader.format(self.table_format).load(self.location(name))
         return self.spark.table(self.qualified(name))
@@ -144,6 +153,10 @@ class Lakehouse:
 
     def append(self, name: str, df: DataFrame) -> None:
         """Append `df` to a table, creating it if absent; earlier rows stay."""
+        if not self.use_catalog:
+            self._schemas[name] = df.schema
+            df.write.format(self.table_format).mode("append").save(self.location(name))
+            return
         (
             df.write.format(self.table_format)
             .mode("append")

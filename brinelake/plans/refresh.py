@@ -46,14 +46,25 @@ def land_topic(lake: Lakehouse, topic: TopicStream | None, ingested_at: dt.datet
     lake.register("bronze_stream", BRONZE_STREAM_SCHEMA)
 
 
-def publish_downstream(lake: Lakehouse, strict: bool = False) -> None:
-    """Rebuild silver and gold from the bronze tables, one table at a time."""
+def publish_downstream(lake: Lakehouse, strict: bool = False, landed_at: dt.datetime | None = None) -> None:
+    """Rebuild silver and gold from the bronze tables, one table at a time.
+
+    With `landed_at`, silver_stream is kept incrementally: only the bronze
+    rows this run landed (stamped `landed_at`) are cleaned and appended. The
+    result equals a rebuild, since cleaning is per record and bronze_stream
+    only grows, but the work grows with the new records instead of the whole
+    history.
+    """
     bronze_b = lake.read("bronze_batch")
     bronze_s = lake.read("bronze_stream")
     if strict:
         assert_strict(bronze_b, bronze_s)
     lake.overwrite("silver_batch", silver_batch(bronze_b))
-    lake.overwrite("silver_stream", silver_stream(bronze_s))
+    if landed_at is None:
+        lake.overwrite("silver_stream", silver_stream(bronze_s))
+    else:
+        new_rows = bronze_s.where(F.col("_ingested_at") == F.lit(landed_at).cast("timestamp"))
+        lake.append("silver_stream", silver_stream(new_rows))
     lake.overwrite("silver_unified", unify(lake.read("silver_batch"), lake.read("silver_stream")))
     unified = lake.read("silver_unified")
     lake.overwrite("gold_daily_category", daily_category(unified))
@@ -67,14 +78,17 @@ def run_refresh(
     ingested_at: dt.datetime | None = None,
     strict: bool = False,
     full: bool = False,
+    incremental: bool = False,
 ) -> dt.datetime:
     """One refresh over the landed files (`lines`) and the topic.
 
     A full refresh first moves every table, and the stream progress kept with
     bronze_stream, to new folders, so the topic is read again from its
     earliest record. In strict mode a time or price text that cannot be read
-    stops the job before anything past bronze is written. Returns the
-    ingestion time stamped on the rows landed by this run.
+    stops the job before anything past bronze is written. With
+    `incremental`, silver_stream grows by the records this run landed instead
+    of being rebuilt. Returns the ingestion time stamped on the rows landed by
+    this run.
     """
     stamp = ingested_at or now_utc()
     lake.create_schema()
@@ -83,7 +97,7 @@ def run_refresh(
             lake.new_generation(name)
     lake.overwrite("bronze_batch", bronze_batch(lines, stamp))
     land_topic(lake, topic, stamp)
-    publish_downstream(lake, strict=strict)
+    publish_downstream(lake, strict=strict, landed_at=stamp if incremental else None)
     return stamp
 
 

@@ -49,7 +49,9 @@ def replay_schedule(
             before_run(run)
         lake.snapshot_id = int(run.run_id)
         visible = lines.where(F.col("landed_at") < F.lit(run.started_at))
-        run_refresh(lake, visible, topic, ingested_at=run.started_at, full=run.mode == FULL_REFRESH)
+        run_refresh(
+            lake, visible, topic, ingested_at=run.started_at, full=run.mode == FULL_REFRESH, incremental=True
+        )
         history.commit(TABLE_ORDER, run.run_id, run.started_at)
     history.flush()
     if lake.use_catalog is False and lake._schemas:

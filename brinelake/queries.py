@@ -390,6 +390,6 @@ def silver_stream_continuous(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_daily_category(spark: SparkSession, folder: str) -> DataFrame:
     """The daily mart maintained from the message stream alone."""
-    sink = new_folder(spark, "stream-mart")
-    continuous.daily_mart_stream(topic_of(spark, folder)(), sink, f"{sink}/_checkpoint")
-    return continuous.daily_mart_from_contributions(spark.read.parquet(sink))
+    updates = new_folder(spark, "stream-mart")
+    continuous.daily_mart_stream(topic_of(spark, folder)(), f"{updates}/winners", f"{updates}/_checkpoint")
+    return continuous.daily_mart_from_updates(spark.read.parquet(f"{updates}/winners"))

@@ -2,38 +2,25 @@
 
 `silver_stream_job` applies the silver rules record by record as messages
 arrive (a stateless stream). `daily_mart_stream` keeps, per sale id, the row
-that wins the survivor order among the stream's rows, in Spark-managed state
-(applyInPandasWithState). Whenever a sale's winner changes it emits signed
-contributions: the old winner's values with sign -1 and the new one's with
-+1. The daily mart is the sum of contributions per day and category, so a
-late record that wins its sale id moves that sale's contribution exactly,
-with no watermark and no record dropped for being late.
+that wins the survivor order among the stream's rows, in Spark's state store,
+and writes the changed winners of every micro-batch. The daily mart reads the
+latest winner of each sale id, so a late record that wins its sale id
+replaces that sale's earlier contribution, and no record is dropped for being
+late.
 """
 
 from __future__ import annotations
 
-import math
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from brinelake.functions.money import half_up_div, money_from_cents, to_cents
-from brinelake.functions.times import utc_date
+from brinelake.operators.marts import daily_category
 from brinelake.operators.silver import conform, stream_fields
+from brinelake.operators.unify import keep_first
 from brinelake.schemas import SILVER_COLUMNS
 from brinelake.sources.topic import bronze_stream_rows, sales_records
 
 
-# The per-group state function runs in Python workers; ship this module's
-# functions by value so workers need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
 def silver_rows(records: DataFrame) -> DataFrame:
     """Topic records (batch or stream) as silver rows, stamped with processing time."""
     bronze = bronze_stream_rows(sales_records(records))
@@ -54,93 +41,65 @@ def silver_stream_job(records: DataFrame, sink: str, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-# The fields kept per sale id; also the order of the state tuple.
-_STATE_FIELDS = ["sold_at", "customer_id", "product", "category", "unit_price", "quantity", "line_total"]
-_STATE_SCHEMA = (
-    "sold_at timestamp, customer_id string, product string, category string, "
-    "unit_price double, quantity int, line_total double"
-)
-CONTRIBUTION_SCHEMA = (
-    "sale_id string, sign int, sold_at timestamp, category string, quantity int, line_total double"
-)
-
-
-def _none(value):
-    if value is None:
-        return None
-    if isinstance(value, float) and math.isnan(value):
-        return value
-    if value is pd.NaT:
-        return None
-    try:
-        if pd.isna(value):
-            return None
-    except (TypeError, ValueError):
-        pass
-    return value
-
-
-def _rank(row: dict) -> tuple:
-    """Sort key of the survivor order among stream rows (smaller wins)."""
-
-    def last_if_none(v):
-        return (1, "") if v is None else (0, v)
-
-    ts = row["sold_at"]
-    price = row["unit_price"]
-    if price is None:
-        price_key = (2, 0.0)
-    elif math.isnan(price):
-        price_key = (1, 0.0)
-    else:
-        price_key = (0, price)
-    return (
-        (1, 0) if ts is None else (0, -pd.Timestamp(ts).value),
-        last_if_none(row["customer_id"]),
-        last_if_none(row["product"]),
-        last_if_none(row["category"]),
-        price_key,
-        last_if_none(row["quantity"]),
+def _winner_key() -> Column:
+    """A struct whose minimum is the survivor among stream rows of one sale id.
+
+    Latest sold_at first (nulls last), then the smallest customer_id, product,
+    category, unit_price, quantity and channel, nulls last; Spark orders NaN
+    above every number and strings by code point.
+    """
+
+    def asc_nulls_last(name: str) -> list[Column]:
+        return [F.col(name).isNull().alias(f"{name}_missing"), F.col(name).alias(name)]
+
+    return F.struct(
+        F.col("sold_at").isNull().alias("sold_at_missing"),
+        (-F.unix_micros("sold_at")).alias("sold_at_desc"),
+        *asc_nulls_last("customer_id"),
+        *asc_nulls_last("product"),
+        *asc_nulls_last("category"),
+        *asc_nulls_last("unit_price"),
+        *asc_nulls_last("quantity"),
+        *asc_nulls_last("channel"),
+        F.col("sold_at").alias("sold_at"),
+        F.col("line_total").alias("line_total"),
     )
 
 
-def _keep_winner(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per sale id: pick the best row of the state and the new rows; emit changes."""
-    current = dict(zip(_STATE_FIELDS, state.get)) if state.exists else None
-    best = current
-    for pdf in batches:
-        for rec in pdf[_STATE_FIELDS].to_dict("records"):
-            rec = {k: _none(v) for k, v in rec.items()}
-            if best is None or _rank(rec) < _rank(best):
-                best = rec
-    if best is current:
-        return
-    out = []
-    if current is not None:
-        out.append({"sale_id": key[0], "sign": -1, **{k: current[k] for k in ("sold_at", "category", "quantity", "line_total")}})
-    out.append({"sale_id": key[0], "sign": 1, **{k: best[k] for k in ("sold_at", "category", "quantity", "line_total")}})
-    state.update(tuple(best[k] for k in _STATE_FIELDS))
-    yield pd.DataFrame(out, columns=["sale_id", "sign", "sold_at", "category", "quantity", "line_total"])
-
-
-def winner_contributions(silver: DataFrame) -> DataFrame:
-    """Signed contributions of each sale id's current winner (works on a stream)."""
-    return (
-        silver.select("sale_id", *_STATE_FIELDS)
-        .groupBy("sale_id")
-        .applyInPandasWithState(
-            _keep_winner, CONTRIBUTION_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-        )
+def winners(silver: DataFrame) -> DataFrame:
+    """Per sale id, the current survivor (works on a stream, in update mode).
+
+    A streaming aggregation keeps the best row per sale id in Spark's state
+    store and emits the ids whose winner changed in each micro-batch. Partial
+    aggregation runs in every task first, so a hot id moves one row per task.
+    No watermark is set, so no record is ever dropped for being late.
+    """
+    best = silver.groupBy("sale_id").agg(F.min(_winner_key()).alias("w"))
+    return best.select(
+        "sale_id",
+        F.col("w.sold_at").alias("sold_at"),
+        F.col("w.category").alias("category"),
+        F.col("w.quantity").alias("quantity"),
+        F.col("w.line_total").alias("line_total"),
     )
 
 
-def daily_mart_stream(records: DataFrame, sink: str, checkpoint: str) -> None:
-    """Process every record not processed before into the contributions sink, then stop."""
+def daily_mart_stream(records: DataFrame, updates: str, checkpoint: str) -> None:
+    """Process every record not processed before, writing each batch's changed winners, then stop.
+
+    Each micro-batch's winners go to their own folder, replaced if the batch
+    is retried, so a retry never counts a sale twice.
+    """
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(
+            f"{updates}/batch={batch_id}"
+        )
+
     query = (
-        winner_contributions(silver_rows(records))
-        .writeStream.format("parquet")
-        .outputMode("append")
-        .option("path", sink)
+        winners(silver_rows(records))
+        .writeStream.outputMode("update")
+        .foreachBatch(write_batch)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -148,28 +107,7 @@ def daily_mart_stream(records: DataFrame, sink: str, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-def daily_mart_from_contributions(contributions: DataFrame) -> DataFrame:
-    """The daily mart by day and category, from signed contributions."""
-    c = contributions.withColumn("_cents", to_cents(F.col("line_total")))
-    sign = F.col("sign")
-    grouped = (
-        c.withColumn("sale_date", utc_date(F.col("sold_at")))
-        .groupBy("sale_date", "category")
-        .agg(
-            F.sum(sign).alias("orders"),
-            F.sum(F.when(F.col("quantity").isNotNull(), sign * F.col("quantity").cast("bigint"))).alias("_units"),
-            F.sum(F.when(F.col("quantity").isNotNull(), sign)).alias("_units_n"),
-            F.sum(sign * F.col("_cents")).alias("_cents_sum"),
-            F.sum(F.when(F.col("_cents").isNotNull(), sign)).alias("_cents_n"),
-        )
-        .where(F.col("orders") > 0)
-    )
-    has_money = F.col("_cents_n") > 0
-    return grouped.select(
-        "sale_date",
-        "category",
-        F.col("orders").cast("bigint").alias("orders"),
-        F.when(F.col("_units_n") > 0, F.col("_units")).alias("units"),
-        F.when(has_money, money_from_cents(F.col("_cents_sum"))).alias("revenue"),
-        F.when(has_money, money_from_cents(half_up_div(F.col("_cents_sum"), F.col("_cents_n")))).alias("avg_line_total"),
-    )
+def daily_mart_from_updates(updates: DataFrame) -> DataFrame:
+    """The daily mart over the latest winner of every sale id (merge on read)."""
+    latest = keep_first(updates, ["sale_id"], [F.col("batch_id").desc()])
+    return daily_category(latest.withColumn("unit_price", F.lit(None).cast("double")))

@@ -189,6 +189,15 @@ def category_label_variants(spark: SparkSession, folder: str) -> DataFrame:
     return audit.category_label_variants(*_bronze(spark, folder))
 
 
+def channel_label_variants(spark: SparkSession, folder: str) -> DataFrame:
+    return audit.channel_label_variants(*_bronze(spark, folder))
+
+
+def feed_overlap_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    lake = published(spark, folder)
+    return audit.feed_overlap_by_day(lake.read("silver_batch"), lake.read("silver_stream"), lake.read("silver_unified"))
+
+
 def csv_file_audit(spark: SparkSession, folder: str) -> DataFrame:
     return audit.csv_file_audit(lines_of(spark, folder))
 

@@ -9,8 +9,9 @@ files, as CSV schema inference does.
 from __future__ import annotations
 
 import datetime as dt
+import re
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brinelake.functions.text import is_number_text
@@ -77,7 +78,35 @@ def bronze_batch(
     others keep the field text. `_ingested_at` is one value for the whole
     refresh and `_source` is the batch tag.
     """
-    parsed = parse_drop_lines(lines)
+    return bronze_from_fields(parse_drop_lines(lines), ingested_at, numeric_fields)
+
+
+def read_drop_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The CSV files under `folder` (any depth) as text fields, one row per data line.
+
+    Each file's header is skipped, quoted fields keep their commas, every
+    other character is kept and empty fields are null. file_name is the path
+    relative to `folder`.
+    """
+    rows = (
+        spark.read.schema(_TEXT_SCHEMA)
+        .option("header", "true")
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
+        .option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", "*.csv")
+        .csv(folder)
+    )
+    prefix = re.escape(folder.rstrip("/")) + "/"
+    return rows.select(*SALE_FIELDS, F.regexp_extract(F.col("_metadata.file_path"), f"{prefix}(.*)$", 1).alias("file_name"))
+
+
+def bronze_from_fields(
+    parsed: DataFrame,
+    ingested_at: dt.datetime | None = None,
+    numeric_fields: list[str] | None = None,
+) -> DataFrame:
+    """Bronze batch rows from the eight text fields (of lines or of files read directly)."""
     if numeric_fields is None:
         numeric_fields = infer_numeric_fields(parsed)
     typed = [

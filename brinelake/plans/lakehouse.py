@@ -91,7 +91,28 @@ class Lakehouse:
     # Locations ---------------------------------------------------------------
 
     def generation(self, name: str) -> int:
-        return self._generation.get(name, 0)
+        """A table's current generation: the newest `generation=N` folder under its root.
+
+        Read from storage the first time, so a later process continues where an
+        earlier one (or an earlier full refresh) left off.
+        """
+        if name not in self._generation:
+            self._generation[name] = max(self._stored_generations(name), default=0)
+        return self._generation[name]
+
+    def _stored_generations(self, name: str) -> list[int]:
+        root = self.table_root(name)
+        if not self._folder_exists(root):
+            return []
+        jvm = self.spark.sparkContext._jvm
+        root_path = jvm.org.apache.hadoop.fs.Path(root)
+        fs = root_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        found = []
+        for status in fs.listStatus(root_path):
+            folder = status.getPath().getName()
+            if status.isDirectory() and folder.startswith("generation="):
+                found.append(int(folder.split("=", 1)[1]))
+        return found
 
     def table_root(self, name: str) -> str:
         """The folder holding every generation and version of a table."""

@@ -133,25 +133,27 @@ def consistency_checks(lake: Lakehouse) -> DataFrame:
     channel_orders: summed mart orders versus unified rows; revenue: summed
     daily revenue versus summed channel revenue, exactly, in cents.
     """
-    unified = lake.read("silver_unified").agg(
-        F.count(F.lit(1)).alias("n"), F.count_distinct("sale_id").alias("ids")
-    )
-    daily = lake.read("gold_daily_category").agg(
-        F.sum("orders").alias("orders"), F.sum(F.rint(F.col("revenue") * 100).cast("bigint")).alias("cents")
-    )
-    channel = lake.read("gold_channel_category").agg(
-        F.sum("orders").alias("orders"), F.sum(F.rint(F.col("revenue") * 100).cast("bigint")).alias("cents")
-    )
-    row = unified.crossJoin(daily.select(F.col("orders").alias("d_orders"), F.col("cents").alias("d_cents"))).crossJoin(
-        channel.select(F.col("orders").alias("c_orders"), F.col("cents").alias("c_cents"))
-    )
-    # Each side is a single aggregate row, so these joins combine three one-row results.
-    checks = F.array(
-        F.struct(F.lit("ids_unique").alias("check"), F.col("n").cast("double").alias("l"), F.col("ids").cast("double").alias("r")),
-        F.struct(F.lit("daily_orders").alias("check"), F.col("d_orders").cast("double").alias("l"), F.col("n").cast("double").alias("r")),
-        F.struct(F.lit("channel_orders").alias("check"), F.col("c_orders").cast("double").alias("l"), F.col("n").cast("double").alias("r")),
-        F.struct(F.lit("revenue").alias("check"), (F.col("d_cents") / 100.0).alias("l"), (F.col("c_cents") / 100.0).alias("r")),
+
+    def sides(df: DataFrame, *pairs: tuple[str, str, F.Column]) -> DataFrame:
+        # One aggregate row becomes one (check, side, value) row per measure.
+        measures = F.array(*[F.struct(F.lit(c).alias("check"), F.lit(side).alias("side"), v.cast("double").alias("value"))
+                             for c, side, v in pairs])
+        return df.agg(measures.alias("m")).select(F.inline("m"))
+
+    unified = lake.read("silver_unified")
+    rows_n = F.count(F.lit(1))
+    parts = [
+        sides(unified, ("ids_unique", "left", rows_n), ("ids_unique", "right", F.count_distinct("sale_id")),
+              ("daily_orders", "right", rows_n), ("channel_orders", "right", rows_n)),
+        sides(lake.read("gold_daily_category"), ("daily_orders", "left", F.sum("orders")),
+              ("revenue", "left", F.sum(F.rint(F.col("revenue") * 100).cast("bigint")) / 100.0)),
+        sides(lake.read("gold_channel_category"), ("channel_orders", "left", F.sum("orders")),
+              ("revenue", "right", F.sum(F.rint(F.col("revenue") * 100).cast("bigint")) / 100.0)),
+    ]
+    values = reduce(DataFrame.unionByName, parts).groupBy("check").agg(
+        F.max(F.when(F.col("side") == "left", F.col("value"))).alias("left_value"),
+        F.max(F.when(F.col("side") == "right", F.col("value"))).alias("right_value"),
     )
-    return row.select(F.inline(checks)).select(
-        "check", F.col("l").eqNullSafe(F.col("r")).alias("ok"), F.col("l").alias("left_value"), F.col("r").alias("right_value")
+    return values.select(
+        "check", F.col("left_value").eqNullSafe(F.col("right_value")).alias("ok"), "left_value", "right_value"
     )

@@ -2,9 +2,16 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from brinelake.schemas import PAYLOAD_SCHEMA
 
+# The six text fields are read as VARIANT so that their JSON type can be checked.
+_TEXT_FIELDS = {f.name for f in PAYLOAD_SCHEMA.fields if isinstance(f.dataType, T.StringType)}
+_PARSE_SCHEMA = T.StructType(
+    [T.StructField(f.name, T.VariantType() if f.name in _TEXT_FIELDS else f.dataType) for f in PAYLOAD_SCHEMA.fields]
+)
+
 
 def decode_utf8(value: Column) -> Column:
     """Bytes as UTF-8 text, each invalid byte sequence replaced by U+FFFD; null stays null."""
@@ -12,11 +19,21 @@ def decode_utf8(value: Column) -> Column:
 
 
 def parse_payload(text: Column) -> Column:
-    """Parse one JSON sale into a struct of the eight sale fields.
+    """Parse one JSON sale; give the result to `payload_field` to read each field.
+
+    Keys match case-sensitively and unknown keys are ignored. Text that is
+    not a JSON object (broken, cut off, an array, empty) gives no fields.
+    """
+    return F.from_json(text, _PARSE_SCHEMA, {"mode": "PERMISSIVE"})
+
+
+def payload_field(parsed: Column, name: str) -> Column:
+    """One sale field of a parsed payload, null when absent, null or of another JSON type.
 
-    Keys match case-sensitively and unknown keys are ignored. A field of the
-    wrong JSON type (a quoted price, a fractional quantity) is null on its own,
-    except that the text "NaN" as price reads as NaN. Text that is not a JSON
-    object (broken, cut off, an array, empty) gives a struct of nulls.
+    Text fields must be JSON strings; price must be a number (the string
+    "NaN" reads as NaN); quantity must be an integer.
     """
-    return F.from_json(text, PAYLOAD_SCHEMA, {"mode": "PERMISSIVE"})
+    value = parsed.getField(name)
+    if name in _TEXT_FIELDS:
+        return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+    return value

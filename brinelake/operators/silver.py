@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from brinelake.functions.money import line_total
-from brinelake.functions.payload import parse_payload
+from brinelake.functions.payload import parse_payload, payload_field
 from brinelake.functions.text import clean_label, is_number_text, parse_number, trim_spaces
 from brinelake.functions.times import parse_sale_time
 from brinelake.schemas import SALE_FIELDS, SILVER_COLUMNS
@@ -62,7 +62,7 @@ def stream_fields(bronze_stream: DataFrame, carry: tuple[str, ...] = ()) -> Data
     """
     parsed = F.struct(parse_payload(F.col("raw_payload")).alias("p"), *_LINEAGE, *carry)
     return bronze_stream.select(parse_once(parsed)).select(
-        *[F.col(f"p.{n}").alias(n) for n in SALE_FIELDS], *_LINEAGE, *carry
+        *[payload_field(F.col("p"), n).alias(n) for n in SALE_FIELDS], *_LINEAGE, *carry
     )
 
 

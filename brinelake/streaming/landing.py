@@ -10,18 +10,23 @@ from brinelake.schemas import BRONZE_STREAM_SCHEMA, SALES_TOPIC, TOPIC_RECORD_SC
 from brinelake.sources.topic import bronze_stream_rows, sales_records
 
 
-def recorded_topic_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet") -> DataFrame:
+def recorded_topic_stream(
+    spark: SparkSession, folder: str, file_glob: str = "*.parquet", files_per_batch: int | None = None
+) -> DataFrame:
     """Stream a recorded topic: Parquet files of records (Kafka's columns) under a folder.
 
     Each file is read once per checkpoint, so files added later are picked up
     by the next run and files already read are never read again.
+    `files_per_batch` bounds how many files one micro-batch takes.
     """
-    return (
+    reader = (
         spark.readStream.schema(TOPIC_RECORD_SCHEMA)
         .option("pathGlobFilter", file_glob)
         .option("recursiveFileLookup", "true")
-        .parquet(folder)
     )
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
+    return reader.parquet(folder)
 
 
 def land_records(

@@ -14,6 +14,7 @@ from brinelake.operators import marts, unify
 from brinelake.plans import refresh, schedule, upsert, versions
 from brinelake.schemas import SILVER_COLUMNS, SILVER_SCHEMA, TABLE_ORDER
 from brinelake.storage import new_folder
+from brinelake.streaming import continuous
 from brinelake.streaming.landing import land_records, landed_rows, recorded_topic_stream
 from tests.helpers import as_multiset, diff
 
@@ -61,6 +62,24 @@ def test_streaming_silver_and_mart_equal_batch(spark, folder):
     assert as_multiset(got) == as_multiset(want), diff(got, want)
 
 
+def test_stream_mart_does_not_depend_on_micro_batches(spark, folder):
+    # The topic is cut into files by broker month, so later records (including
+    # ones that win an earlier sale id) arrive in later micro-batches.
+    records = queries.records_of(spark, folder)
+    topic = new_folder(spark, "topic")
+    months = records.withColumn("arrival", F.date_format("timestamp", "yyyy-MM"))
+    months.write.partitionBy("arrival").parquet(topic)
+    out = new_folder(spark, "mart")
+    continuous.daily_mart_stream(
+        recorded_topic_stream(spark, topic, files_per_batch=1), f"{out}/winners", f"{out}/_checkpoint"
+    )
+    updates = spark.read.parquet(f"{out}/winners")
+    assert updates.select("batch_id").distinct().count() > 1
+    got = [tuple(r) for r in continuous.daily_mart_from_updates(updates).collect()]
+    want = [tuple(r) for r in queries.stream_daily_category(spark, folder).collect()]
+    assert as_multiset(got) == as_multiset(want), diff(got, want)
+
+
 @pytest.fixture(scope="module")
 def replayed(spark, folder):
     runs = spark.createDataFrame(

@@ -303,10 +303,12 @@ def dedup_by_key(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def union_by_name(spark: SparkSession, folder: str) -> DataFrame:
-    """Both silver feeds stacked by name; the stream's columns are first reversed."""
+    """Both silver feeds stacked by name; the stream's columns are first rotated by one,
+    so that no column keeps its position."""
     lake = published(spark, folder)
     stream = lake.read("silver_stream")
-    return unify.union_feeds(lake.read("silver_batch"), stream.select(*reversed(stream.columns)))
+    rotated = stream.columns[1:] + stream.columns[:1]
+    return unify.union_feeds(lake.read("silver_batch"), stream.select(*rotated))
 
 
 # Tables and catalog -------------------------------------------------------------------

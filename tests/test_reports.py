@@ -260,3 +260,15 @@ def test_tables_and_catalog(spark, folder):
     assert as_multiset(rows_of(queries.table_overwrite(spark, folder))) == as_multiset(rows_of(batch))
     twice = {(r.table_name, r.run): r.rows for r in queries.refresh_rerun(spark, folder).collect()}
     assert all(twice[(t, 1)] == twice[(t, 2)] and twice[(t, 2)] > 0 for t in TABLE_ORDER)
+
+
+def test_union_by_name_matches_columns_by_name(spark, folder):
+    lake = queries.published(spark, folder)
+    stacked = queries.union_by_name(spark, folder)
+    assert stacked.columns == lake.read("silver_batch").columns
+    want = rows_of(lake.read("silver_batch")) + rows_of(lake.read("silver_stream"))
+    assert as_multiset(rows_of(stacked)) == as_multiset(want)
+    with pytest.raises(Exception):
+        from brinelake.operators.unify import union_feeds
+
+        union_feeds(lake.read("silver_batch"), lake.read("silver_stream").drop("channel")).columns

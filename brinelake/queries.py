@@ -163,8 +163,16 @@ def _bronze(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     return lake.read("bronze_batch"), lake.read("bronze_stream")
 
 
+def _quarantine(spark: SparkSession, folder: str, name: str, rows: DataFrame) -> DataFrame:
+    """Write rows to a quarantine table of the published lakehouse and read them back."""
+    lake = published(spark, folder)
+    lake.overwrite(name, rows)
+    return lake.read(name)
+
+
 def rejected_sales(spark: SparkSession, folder: str) -> DataFrame:
-    return silver.rejected_sales(*_bronze(spark, folder))
+    """Rows the silver rule drops, kept in the quarantine table `quarantine_sales`."""
+    return _quarantine(spark, folder, "quarantine_sales", silver.rejected_sales(*_bronze(spark, folder)))
 
 
 def quality_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -172,7 +180,19 @@ def quality_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def strict_validation(spark: SparkSession, folder: str) -> DataFrame:
-    return silver.strict_violations(*_bronze(spark, folder))
+    """Run a strict refresh and list the values that stop it.
+
+    When any time or price text is unreadable the refresh fails after bronze,
+    and no silver or gold table is written.
+    """
+    lake = new_lakehouse(spark, "strict")
+    try:
+        refresh_into(spark, folder, lake, strict=True)
+    except silver.StrictValidationError:
+        written = [t for t in TABLE_ORDER[2:] if lake.exists(t)]
+        if written:
+            raise RuntimeError(f"a failed strict refresh wrote {written}")
+    return silver.strict_violations(lake.read("bronze_batch"), lake.read("bronze_stream"))
 
 
 def cross_feed_conflicts(spark: SparkSession, folder: str) -> DataFrame:
@@ -218,7 +238,8 @@ def producer_retry_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def malformed_messages(spark: SparkSession, folder: str) -> DataFrame:
-    return audit.malformed_messages(records_of(spark, folder))
+    """Unusable sales-topic records, kept in the quarantine table `quarantine_messages`."""
+    return _quarantine(spark, folder, "quarantine_messages", audit.malformed_messages(records_of(spark, folder)))
 
 
 def partition_skew_report(spark: SparkSession, folder: str) -> DataFrame:

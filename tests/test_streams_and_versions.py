@@ -5,6 +5,7 @@ topic is cut into arrival files by broker time, as a producer would publish it.
 """
 
 import datetime as dt
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -156,3 +157,24 @@ def test_upserts_equal_a_rebuild(spark, folder):
     merged = table.read()
     assert merged.columns == SILVER_COLUMNS
     assert as_multiset(business(merged)) == as_multiset(business(queries.silver_unified(spark, folder)))
+
+
+def test_late_arrivals_per_run(spark, replayed):
+    history, runs = replayed
+    starts = {r.run_id: r.started_at for r in runs.collect()}
+    got = {r.run_id: (r.late_sales, r.max_days_late, r.late_revenue) for r in versions.late_arrivals(history).collect()}
+    want = {}
+    for run_id in (2, 3, 4):
+        old = {r.sale_id for r in history.read_as_of("silver_unified", run_id - 1, SILVER_SCHEMA).collect()}
+        new = history.read_as_of("silver_unified", run_id, SILVER_SCHEMA).collect()
+        previous_start = starts[run_id - 1].replace(tzinfo=None)
+        late = [r for r in new if r.sale_id not in old and r.sold_at is not None and r.sold_at < previous_start]
+        if late:
+            start = starts[run_id].replace(tzinfo=None)
+            totals = [Decimal(repr(r.line_total)) for r in late if r.line_total is not None and r.line_total == r.line_total]
+            want[run_id] = (
+                len(late),
+                max((start - r.sold_at) // dt.timedelta(days=1) for r in late),
+                float(sum(totals)) if totals else None,
+            )
+    assert want and got == want

@@ -31,10 +31,12 @@ RUNS = "refresh_runs"
 
 
 def lines_of(spark: SparkSession, folder: str) -> DataFrame:
+    """The recorded CSV drop folder: one row per line of each landed file."""
     return read_input(spark, folder, LINES)
 
 
 def records_of(spark: SparkSession, folder: str) -> DataFrame:
+    """The recorded topic: one row per record, with Kafka's columns."""
     return read_input(spark, folder, MESSAGES)
 
 
@@ -49,6 +51,7 @@ def new_lakehouse(spark: SparkSession, prefix: str = "lakehouse", use_catalog: b
 
 
 def refresh_into(spark: SparkSession, folder: str, lake: Lakehouse, **kwargs) -> Lakehouse:
+    """Run one refresh of `lake` over the raw tables in `folder`."""
     refresh_plan.run_refresh(lake, lines_of(spark, folder), topic_of(spark, folder), **kwargs)
     return lake
 
@@ -94,22 +97,27 @@ def bronze_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def silver_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid, cleaned and typed batch sales (the published silver_batch table)."""
     return _table(spark, folder, "silver_batch")
 
 
 def silver_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid, cleaned and typed message sales (the published silver_stream table)."""
     return _table(spark, folder, "silver_stream")
 
 
 def silver_unified(spark: SparkSession, folder: str) -> DataFrame:
+    """Both feeds merged into one row per sale id (the published silver_unified table)."""
     return _table(spark, folder, "silver_unified")
 
 
 def gold_daily_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily orders, units, revenue and mean line total per category (published)."""
     return _table(spark, folder, "gold_daily_category")
 
 
 def gold_channel_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders, revenue and unweighted mean unit price per channel and category (published)."""
     return _table(spark, folder, "gold_channel_category")
 
 
@@ -148,10 +156,12 @@ def batch_only_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def layer_row_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of every lakehouse table per source feed."""
     return refresh_plan.layer_row_counts(published(spark, folder))
 
 
 def gold_consistency_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Checks that unified ids are unique and that both marts agree with it."""
     return refresh_plan.consistency_checks(published(spark, folder))
 
 
@@ -176,6 +186,7 @@ def rejected_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows kept and rejected per feed and reason; per feed they add up to bronze."""
     return silver.quality_summary(*_bronze(spark, folder))
 
 
@@ -196,33 +207,40 @@ def strict_validation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cross_feed_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Sale ids reported by both feeds, the latest time in each and the merge winner."""
     lake = published(spark, folder)
     return audit.cross_feed_conflicts(lake.read("silver_batch"), lake.read("silver_stream"), lake.read("silver_unified"))
 
 
 def duplicate_sale_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Sale ids with two or more cleaned rows, their distinct versions and feeds."""
     lake = published(spark, folder)
     return audit.duplicate_sale_ids(lake.read("silver_batch"), lake.read("silver_stream"))
 
 
 def category_label_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw category spellings behind each cleaned category label."""
     return audit.category_label_variants(*_bronze(spark, folder))
 
 
 def channel_label_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw channel spellings behind each cleaned channel label."""
     return audit.channel_label_variants(*_bronze(spark, folder))
 
 
 def feed_overlap_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day, sale ids reported by both feeds and how many agree or conflict."""
     lake = published(spark, folder)
     return audit.feed_overlap_by_day(lake.read("silver_batch"), lake.read("silver_stream"), lake.read("silver_unified"))
 
 
 def csv_file_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Per landed CSV file: data lines, rows kept and dropped, and whether it is a resend."""
     return audit.csv_file_audit(lines_of(spark, folder))
 
 
 def bronze_payload_view(spark: SparkSession, folder: str) -> DataFrame:
+    """The bronze stream with each payload parsed into the eight fields, uncleaned."""
     return audit.payload_view(_table(spark, folder, "bronze_stream"))
 
 
@@ -230,10 +248,12 @@ def bronze_payload_view(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_lateness_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per broker day: records, late records, the largest delay and the earliest sale."""
     return audit.stream_lateness_profile(_table(spark, folder, "bronze_stream"))
 
 
 def producer_retry_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Records sent more than once with identical key and value bytes."""
     return audit.producer_retry_duplicates(records_of(spark, folder))
 
 
@@ -243,6 +263,7 @@ def malformed_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def partition_skew_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Records, keys and the hottest key of every sales-topic partition."""
     return audit.partition_skew_report(records_of(spark, folder))
 
 
@@ -254,54 +275,67 @@ def _unified(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def customer_sales_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Each customer's orders, units, revenue, first and last sale and channels."""
     return marts.customer_summary(_unified(spark, folder))
 
 
 def product_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders, units, revenue and mean unit price per product label."""
     return marts.product_revenue(_unified(spark, folder))
 
 
 def daily_channel_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily orders and revenue per sales channel."""
     return marts.daily_channel_revenue(_unified(spark, folder))
 
 
 def monthly_category_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly orders, units and revenue per category."""
     return marts.monthly_category_revenue(_unified(spark, folder))
 
 
 def top_categories_per_day(spark: SparkSession, folder: str) -> DataFrame:
+    """The three categories with the highest revenue on each day."""
     return marts.top_categories_per_day(_table(spark, folder, "gold_daily_category"))
 
 
 def revenue_by_channel(spark: SparkSession, folder: str) -> DataFrame:
+    """Total revenue per channel over the channel mart's categories."""
     return marts.revenue_by_channel(_table(spark, folder, "gold_channel_category"))
 
 
 def approx_orders_by_day_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct orders per day and category (HLL sketch)."""
     return marts.approx_orders_by_day_category(_unified(spark, folder))
 
 
 def approx_customers_by_channel(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct customers per channel (HLL sketch)."""
     return marts.approx_customers_by_channel(_unified(spark, folder))
 
 
 def latest_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten most recent unified sales, ranked."""
     return serving.latest_sales(_unified(spark, folder))
 
 
 def sales_by_id(spark: SparkSession, folder: str) -> DataFrame:
+    """Every unified sale numbered in sale id order."""
     return serving.sales_by_id(_unified(spark, folder))
 
 
 def table_preview(spark: SparkSession, folder: str) -> DataFrame:
+    """Twenty rows of the unified table."""
     return serving.preview(_unified(spark, folder), 20)
 
 
 def daily_mart_ordered(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily mart numbered in its published order."""
     return serving.daily_mart_ordered(_table(spark, folder, "gold_daily_category"))
 
 
 def channel_mart_ordered(spark: SparkSession, folder: str) -> DataFrame:
+    """The channel mart numbered in its published order."""
     return serving.channel_mart_ordered(_table(spark, folder, "gold_channel_category"))
 
 
@@ -347,12 +381,14 @@ def catalog_listing(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def table_exists(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether three lakehouse tables and one missing name exist."""
     lake = published(spark, folder)
     names = ["bronze_stream", "silver_unified", "gold_channel_category", "no_such_table"]
     return spark.createDataFrame([(n, lake.exists(n)) for n in names], "table_name string, present boolean")
 
 
 def table_properties(spark: SparkSession, folder: str) -> DataFrame:
+    """The merge-on-read write properties of every lakehouse table."""
     lake = published(spark, folder)
     parts = [lake.properties(n).select(F.lit(n).alias("table_name"), "property", "value") for n in TABLE_ORDER]
     out = parts[0]

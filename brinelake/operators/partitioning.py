@@ -1,0 +1,36 @@
+"""Spreading small-but-costly inputs over the cluster before expensive per-row work."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+# Below this estimated (compressed) size, a shuffle costs more than parsing on one core.
+SPREAD_MIN_BYTES = 4 * 1024 * 1024
+
+
+def _estimated_bytes(df: DataFrame) -> int | None:
+    """The optimizer's size estimate of the DataFrame, or None when unavailable."""
+    try:
+        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:
+        return None
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin the rows over the cluster when a sizeable input has too few partitions.
+
+    A Parquet file is split by row groups, so a file with one large row group
+    is scanned by a single task, and parsing its rows would use one core.
+    Large inputs already have at least as many partitions as the cluster has
+    cores, and tiny ones are cheaper to parse in place; both are returned
+    unchanged, and so are streams.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    size = _estimated_bytes(df)
+    if size is not None and size < SPREAD_MIN_BYTES:
+        return df
+    return df.repartition(cores)

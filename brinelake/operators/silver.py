@@ -15,6 +15,7 @@ from brinelake.functions.money import line_total
 from brinelake.functions.payload import parse_payload, payload_field
 from brinelake.functions.text import clean_label, is_number_text, parse_number, trim_spaces
 from brinelake.functions.times import parse_sale_time
+from brinelake.operators.partitioning import spread
 from brinelake.schemas import SALE_FIELDS, SILVER_COLUMNS
 
 _LINEAGE = ["_ingested_at", "_source"]
@@ -61,7 +62,7 @@ def stream_fields(bronze_stream: DataFrame, carry: tuple[str, ...] = ()) -> Data
     Columns named in `carry` (such as the broker timestamp) are kept.
     """
     parsed = F.struct(parse_payload(F.col("raw_payload")).alias("p"), *_LINEAGE, *carry)
-    return bronze_stream.select(parse_once(parsed)).select(
+    return spread(bronze_stream).select(parse_once(parsed)).select(
         *[payload_field(F.col("p"), n).alias(n) for n in SALE_FIELDS], *_LINEAGE, *carry
     )
 

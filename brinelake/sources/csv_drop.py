@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brinelake.functions.text import is_number_text
+from brinelake.operators.partitioning import spread
 from brinelake.schemas import BATCH_SOURCE, SALE_FIELDS
 
 # Every field is read as text first; inference then decides which are numeric.
@@ -46,7 +47,7 @@ def parse_drop_lines(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     # Expanding a one-element array parses each line once even when later
     # filters test the parsed fields (see operators.silver.parse_once).
     once = F.inline(F.array(F.struct(*keep, parsed)))
-    return data_lines(lines).select(once).select(*keep, *[F.col(f"f.{n}").alias(n) for n in SALE_FIELDS])
+    return spread(data_lines(lines)).select(once).select(*keep, *[F.col(f"f.{n}").alias(n) for n in SALE_FIELDS])
 
 
 def infer_numeric_fields(parsed: DataFrame) -> list[str]:

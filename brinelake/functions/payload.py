@@ -22,9 +22,19 @@ def parse_payload(text: Column) -> Column:
     """Parse one JSON sale; give the result to `payload_field` to read each field.
 
     Keys match case-sensitively and unknown keys are ignored. Text that is
-    not a JSON object (broken, cut off, an array, empty) gives no fields.
+    not one JSON object (broken, cut off, an array, empty, or followed by
+    more text) gives no fields.
     """
-    return F.from_json(text, _PARSE_SCHEMA, {"mode": "PERMISSIVE"})
+    return F.when(ends_as_object(text), F.from_json(text, _PARSE_SCHEMA, {"mode": "PERMISSIVE"}))
+
+
+def ends_as_object(text: Column) -> Column:
+    """True when the text ends with the closing brace of an object (then only whitespace).
+
+    Spark's JSON reader stops after the first complete value, so this check
+    rejects a body with more text after its object.
+    """
+    return text.rlike(r"\}\s*$")
 
 
 def payload_field(parsed: Column, name: str) -> Column:

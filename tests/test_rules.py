@@ -152,10 +152,12 @@ def test_message_payload_rules(spark):
         sale(sale_id="P5", coupon="X", device={"os": "web"}),
         sale(sale_id="P6"),
         sale(sale_id=12),
+        '{"sale_id": "P8", "price": 10.0, "quantity": 1} and more',
+        '{"sale_id": "P9", "price": 10.0, "quantity": 1}\n',
         sale(sale_id="P7", category={"name": "toys"}, customer_id=7),
     )
     rows = {r.sale_id: r for r in rows.collect()}
-    assert set(rows) == {"P3", "P4", "P5", "P6", "P7"}
+    assert set(rows) == {"P3", "P4", "P5", "P6", "P7", "P9"}
     assert rows["P7"].category is None and rows["P7"].customer_id is None
     assert math.isnan(rows["P3"].unit_price) and math.isnan(rows["P3"].line_total)
     assert rows["P4"].product == "D�esk"

@@ -6,6 +6,7 @@ on a word alone is then done once for a batch of rows, however often the word oc
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -37,3 +38,14 @@ def split_words(texts: pa.Array) -> Words:
         starts = np.concatenate(([0], np.cumsum(filled)))[starts]
         codes = codes[filled]
     return Words(flat.dictionary, codes, starts)
+
+
+def slices(texts: pa.Array, size: int = 8 << 20) -> Iterator[pa.Array]:
+    """Consecutive parts of the array with about `size` bytes of text each, to bound memory."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64) + 1)
+    start = 0
+    while start < len(texts):
+        before = ends[start - 1] if start else 0
+        stop = max(start + 1, int(np.searchsorted(ends, before + size, "right")))
+        yield texts.slice(start, stop - start)
+        start = stop

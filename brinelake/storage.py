@@ -42,10 +42,16 @@ def stored(df: DataFrame, prefix: str) -> DataFrame:
     """Write `df` to a new folder under the shared root and read it back.
 
     Later steps then start from the stored rows: nothing is computed twice, and the
-    loss of an executor costs no more than its running tasks.
+    loss of an executor costs no more than its running tasks. The shuffle files that the
+    rows took are removed once they are written.
     """
-    folder = new_folder(df.sparkSession, prefix)
-    df.write.parquet(folder)
+    spark, setting = df.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    folder, before = new_folder(spark, prefix), spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        df.write.parquet(folder)
+    finally:
+        spark.conf.set(setting, before)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 

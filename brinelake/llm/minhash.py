@@ -7,19 +7,14 @@ Jaccard similarity of two shingle sets.
 
 from __future__ import annotations
 
-import base64
-import hashlib
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from brinelake.llm.rolling import mixed
 from brinelake.llm.words import slices, split_words
-from brinelake.sources.inputs import read_input
 
 PERMUTATIONS = 128
 SHINGLE = 5
@@ -65,80 +60,24 @@ def signatures(texts: pa.Array) -> np.ndarray:
     return out
 
 
-def likeness(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Estimated Jaccard similarity of each row's shingles in a and b."""
-    return (a == b).mean(axis=1)
-
-
-def _text(signature: np.ndarray) -> list[str]:
-    return [base64.b64encode(row.tobytes()).decode() for row in signature]
-
+def fingerprints(text: Column) -> Column:
+    """The signature of each text as bytes; equal texts have equal ones. A null text counts as empty."""
 
-def edited(text: str, following: str) -> str:
-    """The text with its last half replaced by as many of the following text's first characters."""
-    n = len(text) // 2
-    return text[: len(text) - n] + following[:n]
+    @F.arrow_udf("binary")
+    def computed(texts: pa.Array) -> pa.Array:
+        return pa.array([row.tobytes() for row in signatures(texts)], pa.binary())
 
+    return computed(text)
 
-def _bucket(doc_id: Column, splitters: np.ndarray) -> Column:
-    @F.arrow_udf("int")
-    def found(ids: pa.Array) -> pa.Array:
-        return pa.array((np.searchsorted(splitters, ids.to_numpy(), "right")).astype(np.int32))
 
-    return found(doc_id)
+def likeness(a: Column, b: Column) -> Column:
+    """Estimated Jaccard similarity (0 to 1) of the texts behind two fingerprints; null if either is null."""
 
-
-def with_next(documents: DataFrame) -> DataFrame:
-    """Lay the documents out so that each is followed by the next one, by ascending doc_id.
-
-    Returns id, text and copy, sorted within partitions. The ids are cut into ranges, and each
-    range ends with a copy of the next range's first row; the last one with that of the
-    first. A null doc_id comes before all others; rows with equal ids are sorted by text.
-    """
-    spark = documents.sparkSession
-    rows = documents.select("doc_id", F.coalesce("doc_id", F.lit(-(1 << 63))).alias("id"), F.coalesce("text", F.lit("")).alias("text"))
-    parts = 8 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    cuts = rows.agg(F.percentile_approx("id", [i / parts for i in range(1, parts)], 20 * parts)).first()[0] or []
-    splitters = np.unique(np.array(cuts, np.int64))
-    ranged = rows.withColumn("range", _bucket(F.col("id"), splitters))
-    firsts = sorted((r["range"], r["first"]) for r in ranged.select("id", "range").groupBy("range").agg(F.min("id").alias("first")).collect())
-    before = {first: firsts[i - 1][0] for i, (_, first) in enumerate(firsts)}
-    heads = spark.createDataFrame([*before.items()], "id long, before int")
-    copies = ranged.join(F.broadcast(heads), "id").select("doc_id", "id", "text", F.col("before").alias("range"), F.lit(True).alias("copy"))
-    both = ranged.select("doc_id", "id", "text", "range", F.lit(False).alias("copy")).unionByName(copies)
-    return both.repartition("range").sortWithinPartitions("range", "copy", "id", "text").select("doc_id", "range", "copy", "text")
-
-
-def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Fingerprints of each row's text and edited text, and how like they and the next text's are."""
-    waiting: pa.Table | None = None
-    for batch in batches:
-        table = pa.Table.from_batches([batch])
-        table = pa.concat_tables([waiting, table]) if waiting is not None else table
-        waiting = table.slice(len(table) - 1)
-        texts = table.column("text").combine_chunks()
-        own = np.flatnonzero(~table.column("copy").to_numpy()[:-1])
-        ids = table.column("doc_id").combine_chunks().take(pa.array(own))
-        prints = signatures(texts)
-        plain = texts.to_pylist()
-        changed = [edited(plain[i], plain[i + 1]) for i in own]
-        edited_prints = signatures(pa.array(changed, pa.large_string()))
-        yield pa.RecordBatch.from_pydict(
-            {
-                "doc_id": ids,
-                "n_chars": pa.array([len(plain[i]) for i in own], pa.int64()),
-                "edited_sha256": pa.array([hashlib.sha256(t.encode()).hexdigest() for t in changed], pa.string()),
-                "fingerprint": pa.array(_text(prints[own]), pa.string()),
-                "edited_fingerprint": pa.array(_text(edited_prints), pa.string()),
-                "near_edited": likeness(prints[own], edited_prints),
-                "near_next": likeness(prints[own], prints[own + 1]),
-            }
+    @F.arrow_udf("double")
+    def compared(left: pa.Array, right: pa.Array) -> pa.Array:
+        pairs = ((x.as_py(), y.as_py()) for x, y in zip(left, right))
+        return pa.array(
+            [None if x is None or y is None else float((np.frombuffer(x, np.uint16) == np.frombuffer(y, np.uint16)).mean()) for x, y in pairs], pa.float64()
         )
 
-
-def fingerprint_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Fingerprint every document and a half-changed version of it, and compare them and the next document."""
-    rows = with_next(read_input(spark, folder, "documents"))
-    return rows.mapInArrow(
-        _compared, "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double"
-    )
+    return compared(a, b)

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brinelake.llm.words import split_words
+from brinelake.llm.words import slices, split_words
 from brinelake.sources.inputs import read_input
 
 FEATURES = 1 << 15
@@ -58,14 +58,17 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     """Feature counts of the batches, one row for each language met."""
     counts: dict[str, np.ndarray] = {}
     for batch in batches:
-        words = split_words(batch.column("text"))
-        feature, word = _features(words.distinct)
-        languages = batch.column("lang").dictionary_encode()
-        language = languages.indices.to_numpy(zero_copy_only=False)[words.rows()]
-        for i, name in enumerate(languages.dictionary.to_pylist()):
-            often = np.bincount(words.codes[language == i], minlength=len(words.distinct))
-            seen = np.bincount(feature, often[word], FEATURES)
-            counts[name] = counts.get(name, 0) + seen
+        done = 0
+        for texts in slices(batch.column("text")):
+            words = split_words(texts)
+            feature, word = _features(words.distinct)
+            languages = batch.column("lang").slice(done, len(texts)).dictionary_encode()
+            done += len(texts)
+            language = languages.indices.to_numpy(zero_copy_only=False)[words.rows()]
+            for i, name in enumerate(languages.dictionary.to_pylist()):
+                often = np.bincount(words.codes[language == i], minlength=len(words.distinct))
+                seen = np.bincount(feature, often[word], FEATURES)
+                counts[name] = counts.get(name, 0) + seen
     yield pa.RecordBatch.from_pydict(
         {"lang": pa.array(counts, pa.string()), "counts": pa.array([c.tobytes() for c in counts.values()], pa.binary())}
     )
@@ -104,8 +107,7 @@ def language(text: Column, model: LanguageModel, spark: SparkSession) -> Column:
     """
     shared = spark.sparkContext.broadcast(model)
 
-    @F.arrow_udf("struct<lang: string, score: double>")
-    def predict(texts: pa.Array) -> pa.Array:
+    def scored(texts: pa.Array) -> pa.Array:
         names, table = shared.value
         words = split_words(texts)
         feature, word = _features(words.distinct)
@@ -122,6 +124,10 @@ def language(text: Column, model: LanguageModel, spark: SparkSession) -> Column:
         told = pa.array([*names, UNKNOWN]).take(pa.array(np.where(known, best, len(names))))
         return pa.StructArray.from_arrays([told, pa.array(np.where(known, sure, 0.0))], ["lang", "score"])
 
+    @F.arrow_udf("struct<lang: string, score: double>")
+    def predict(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([scored(part) for part in slices(texts)] or [scored(texts)])
+
     return predict(text)
 
 

@@ -6,6 +6,7 @@ in turn. Vocabularies come as files of the `tokenizers` library.
 
 from __future__ import annotations
 
+from array import array
 from functools import lru_cache
 from itertools import chain
 
@@ -16,7 +17,7 @@ from tokenizers import Tokenizer
 
 from brinelake.llm.words import split_words
 
-_CACHED_WORDS = 1_000_000
+_CACHED_WORDS = 400_000
 _SMALL = [chr(i) for i in (*range(0x61, 0x7B), *range(0xDF, 0xF7), *range(0xF8, 0x100))]
 _LETTERS = "".join({*_SMALL, *(c.upper() for c in _SMALL if c not in "ßÿ")})
 _PLAIN = f"^(?P<stem>[{_LETTERS}]+)(?P<stop>[.,]?)$"
@@ -35,17 +36,18 @@ def _joined(values: np.ndarray, lengths: np.ndarray, codes: np.ndarray) -> tuple
 class WordTokenizer:
     """A tokenizer with a memory of the words it has met.
 
-    A word of Latin letters, with or without a stop or comma behind, normalising
-    and splitting, which do no more to it than lower its letters and take the stop apart. Everything else takes the tokenizer's full way.
+    A word of Latin letters, with or without a stop or comma behind, skips normalising and
+    splitting, which do no more to it than lower its letters and take the stop apart.
+    Everything else takes the tokenizer's full way.
     """
 
     def __init__(self, definition: str) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
-        self._known: dict[str, list[int]] = {}
+        self._known: dict[str, bytes] = {}  # ids as 32-bit numbers
         # The tokenizer's own way of writing each letter's bytes.
         self._written = str.maketrans({c: self._tokenizer.pre_tokenizer.pre_tokenize_str(c)[0][0] for c in _SMALL})
 
-    def _ids(self, words: list[str], plain: bool) -> list[list[int]]:
+    def _ids(self, words: list[str], plain: bool) -> list[bytes]:
         if len(self._known) > _CACHED_WORDS:
             self._known.clear()
         known = self._known
@@ -53,9 +55,9 @@ class WordTokenizer:
         if plain:
             tokenize, written = self._tokenizer.model.tokenize, self._written
             for word in new:
-                known[word] = [t.id for t in tokenize(word if word.isascii() else word.translate(written))]
+                known[word] = array("I", [t.id for t in tokenize(word if word.isascii() else word.translate(written))]).tobytes()
         else:
-            known.update(zip(new, (e.ids for e in self._tokenizer.encode_batch_fast(new, add_special_tokens=False))))
+            known.update(zip(new, (array("I", e.ids).tobytes() for e in self._tokenizer.encode_batch_fast(new, add_special_tokens=False))))
         return [known[w] for w in words]
 
     def encode(self, texts: pa.Array, end: int) -> tuple[np.ndarray, np.ndarray]:
@@ -69,12 +71,12 @@ class WordTokenizer:
             self._ids(stems.dictionary.to_pylist(), True),
             self._ids(stops.dictionary.to_pylist(), False),
             self._ids(words.distinct.filter(pa.array(~plain)).to_pylist(), False),
-            [[end], []],
+            [array("I", [end]).tobytes(), b""],
         ]
         first = np.cumsum([0, *map(len, tables)])
         runs = list(chain.from_iterable(tables))
-        lengths = np.fromiter(map(len, runs), np.int64, len(runs))
-        ids = np.fromiter(chain.from_iterable(runs), np.uint32, lengths.sum())
+        lengths = np.fromiter(map(len, runs), np.int64, len(runs)) // 4
+        ids = np.frombuffer(b"".join(runs), np.uint32)
         # Each distinct word is two runs, the second one empty for want of a stop; the last "word" ends a text.
         pairs = np.full((len(plain) + 1, 2), first[3] + 1)
         pairs[:-1][plain, 0] = stems.indices.to_numpy() + first[0]

@@ -40,7 +40,7 @@ def split_words(texts: pa.Array) -> Words:
     return Words(flat.dictionary, codes, starts)
 
 
-def slices(texts: pa.Array, size: int = 8 << 20) -> Iterator[pa.Array]:
+def slices(texts: pa.Array, size: int = 4 << 20) -> Iterator[pa.Array]:
     """Consecutive parts of the array with about `size` bytes of text each, to bound memory."""
     ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64) + 1)
     start = 0

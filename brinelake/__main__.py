@@ -20,7 +20,7 @@ from brinelake.plans import refresh, schedule
 from brinelake.plans.lakehouse import Lakehouse
 from brinelake.sources.inputs import read_input
 from brinelake.sources.topic import kafka_records
-from brinelake.streaming.landing import recorded_topic_stream
+from brinelake.streaming.landing import recorded_table_stream
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -40,7 +40,7 @@ def main(argv: list[str] | None = None) -> None:
     def topic():
         if args.kafka_servers:
             return kafka_records(spark, args.kafka_servers)
-        return recorded_topic_stream(spark, args.input, "sale_messages.parquet")
+        return recorded_table_stream(spark, f"{args.input.rstrip('/')}/sale_messages.parquet")
 
     if args.command == "refresh":
         lake = Lakehouse(spark, args.root, args.schema)

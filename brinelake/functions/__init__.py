@@ -9,7 +9,7 @@ from brinelake.functions.money import (
     line_total,
     money_from_cents,
     to_cents,
-    to_micros,
+    to_billionths,
 )
 from brinelake.functions.payload import decode_utf8, parse_payload
 from brinelake.functions.text import clean_label, parse_number, trim_spaces
@@ -25,7 +25,7 @@ __all__ = [
     "parse_payload",
     "parse_sale_time",
     "to_cents",
-    "to_micros",
+    "to_billionths",
     "trim_spaces",
     "utc_date",
     "utc_month",

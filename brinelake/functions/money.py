@@ -1,36 +1,35 @@
 """Exact money arithmetic.
 
 Money is stored as double, as in the silver tables, but sums and means are
-computed exactly in integer units: cents for line totals (already rounded to
-two places) and micro-units for unit prices. Integer sums keep fixed-width
-aggregation buffers, so partial aggregation stays in the fast hash path.
+computed exactly in whole units: cents for line totals (already rounded to
+two places) and billionths for unit prices. An amount too large for the units'
+38 digits stops the job; none is left out.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Values beyond these magnitudes do not fit the integer units; they are skipped.
-_MAX_CENTS_VALUE = 1e15
-_MAX_MICROS_VALUE = 1e12
-
 
 def line_total(unit_price: Column, quantity: Column) -> Column:
     """unit_price x quantity, rounded half up to 2 places from its shortest decimal form."""
     return F.round(unit_price * quantity, 2)
 
 
-def _finite(col: Column, bound: float) -> Column:
-    return col.isNotNull() & ~F.isnan(col) & (F.abs(col) < F.lit(bound))
+def _units(amount: Column, digits: int) -> Column:
+    """The amount's shortest decimal form times 10^digits, as a whole number; null, NaN and infinities give null."""
+    finite = amount.isNotNull() & ~F.isnan(amount) & (F.abs(amount) != F.lit(float("inf")))
+    scaled = amount.cast(f"decimal(27,{digits})") * F.lit(10**digits).cast("decimal(10,0)")
+    return F.when(finite, scaled.cast("decimal(28,0)"))
 
 
 def to_cents(amount: Column) -> Column:
-    """A 2-decimal amount as exact integer cents; null, NaN and infinities give null."""
-    return F.when(_finite(amount, _MAX_CENTS_VALUE), F.rint(amount * 100).cast("bigint"))
+    """A 2-decimal amount as exact whole cents; null, NaN and infinities give null."""
+    return _units(amount, 2)
 
 
-def to_micros(amount: Column) -> Column:
-    """An amount as exact integer millionths; null, NaN and infinities give null."""
-    return F.when(_finite(amount, _MAX_MICROS_VALUE), F.rint(amount * 1_000_000).cast("bigint"))
+def to_billionths(amount: Column) -> Column:
+    """An amount as exact whole billionths; null, NaN and infinities give null."""
+    return _units(amount, 9)
 
 
 def money_from_cents(cents: Column) -> Column:

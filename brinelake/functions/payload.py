@@ -2,15 +2,9 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from brinelake.schemas import PAYLOAD_SCHEMA
-
-# The six text fields are read as VARIANT so that their JSON type can be checked.
-_TEXT_FIELDS = {f.name for f in PAYLOAD_SCHEMA.fields if isinstance(f.dataType, T.StringType)}
-_PARSE_SCHEMA = T.StructType(
-    [T.StructField(f.name, T.VariantType() if f.name in _TEXT_FIELDS else f.dataType) for f in PAYLOAD_SCHEMA.fields]
-)
+# Strict JSON: neither single quotes nor bare NaN.
+_STRICT = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def decode_utf8(value: Column) -> Column:
@@ -19,31 +13,31 @@ def decode_utf8(value: Column) -> Column:
 
 
 def parse_payload(text: Column) -> Column:
-    """Parse one JSON sale; give the result to `payload_field` to read each field.
-
-    Keys match case-sensitively and unknown keys are ignored. Text that is
-    not one JSON object (broken, cut off, an array, empty, or followed by
-    more text) gives no fields.
-    """
-    return F.when(ends_as_object(text), F.from_json(text, _PARSE_SCHEMA, {"mode": "PERMISSIVE"}))
-
-
-def ends_as_object(text: Column) -> Column:
-    """True when the text ends with the closing brace of an object (then only whitespace).
+    """Parse one JSON sale as a VARIANT; give it to `payload_field` to read each field.
 
-    Spark's JSON reader stops after the first complete value, so this check
-    rejects a body with more text after its object.
+    Text that is not one well-formed JSON object (broken, cut off, an array, empty, or
+    followed by more text) gives null. Spark's reader stops behind the first complete value,
+    so the text is read as the only element of a list inside an object.
     """
-    return text.rlike(r"\}\s*$")
+    wrapped = F.concat(F.lit('{"one":['), text, F.lit("]}"))
+    lists = F.array(F.from_json(wrapped, "one array<variant>", _STRICT)["one"])
+    # Through a lambda's variable, so that the text is parsed once.
+    alone = F.transform(lists, lambda found: F.when(F.size(found) == 1, F.get(found, F.lit(0))))
+    return F.when(text.rlike(r"^\s*\{"), F.get(alone, F.lit(0)))
 
 
 def payload_field(parsed: Column, name: str) -> Column:
     """One sale field of a parsed payload, null when absent, null or of another JSON type.
 
-    Text fields must be JSON strings; price must be a number (the string
-    "NaN" reads as NaN); quantity must be an integer.
+    Keys match case-sensitively. Text fields must be JSON strings; price must be a number
+    (the string "NaN" reads as NaN); quantity must be an integer.
     """
-    value = parsed.getField(name)
-    if name in _TEXT_FIELDS:
-        return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
-    return value
+    value = F.try_variant_get(parsed, f"$.{name}", "variant")
+    kind = F.schema_of_variant(value)
+    if name == "price":
+        number = F.when(kind.rlike("^(BIGINT|DECIMAL|DOUBLE|FLOAT)"), F.try_variant_get(parsed, "$.price", "double"))
+        is_nan = (kind == "STRING") & (F.try_variant_get(parsed, "$.price", "string") == "NaN")
+        return F.when(is_nan, F.lit(float("nan"))).otherwise(number)
+    if name == "quantity":
+        return F.when(kind == "BIGINT", F.try_variant_get(parsed, "$.quantity", "int"))
+    return F.when(kind == "STRING", F.try_variant_get(parsed, f"$.{name}", "string"))

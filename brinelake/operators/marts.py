@@ -1,7 +1,7 @@
 """Gold marts and the reports derived from the unified silver table.
 
-Every money figure is exact: line totals are summed as integer cents and
-unit prices as integer micro-units, then rounded half up once at the end.
+Every money figure is exact: line totals are summed as whole cents and
+unit prices as whole billionths, then rounded half up once at the end.
 Order counts use count(sale_id): the unified table holds one row per sale id,
 so this equals the distinct count without a second shuffle.
 """
@@ -11,15 +11,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from brinelake.functions.money import half_up_div, money_from_cents, to_cents, to_micros
+from brinelake.functions.money import half_up_div, money_from_cents, to_cents, to_billionths
 from brinelake.functions.times import utc_date, utc_month
 
-_MICROS_PER_CENT = 10_000
+_BILLIONTHS_PER_CENT = 10_000_000
 
 
 def _with_units(df: DataFrame) -> DataFrame:
     return df.withColumn("_cents", to_cents(F.col("line_total"))).withColumn(
-        "_price_micros", to_micros(F.col("unit_price"))
+        "_price_units", to_billionths(F.col("unit_price"))
     )
 
 
@@ -45,14 +45,14 @@ def _avg_line_total() -> Column:
 
 def _price_parts() -> list[Column]:
     return [
-        F.sum(F.col("_price_micros").cast("decimal(38,0)")).alias("_micros_sum"),
-        F.count("_price_micros").alias("_micros_n"),
+        F.sum(F.col("_price_units")).alias("_price_sum"),
+        F.count("_price_units").alias("_price_n"),
     ]
 
 
 def _avg_unit_price() -> Column:
     return money_from_cents(
-        half_up_div(F.col("_micros_sum"), F.col("_micros_n") * F.lit(_MICROS_PER_CENT))
+        half_up_div(F.col("_price_sum"), F.col("_price_n") * F.lit(_BILLIONTHS_PER_CENT))
     )
 
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -37,7 +38,17 @@ class UnifiedTable:
         self.spark = spark
         self.path = path
         self.buckets = buckets
-        self._exists = False
+        self._exists = self._is_stored()
+
+    def _is_stored(self) -> bool:
+        """Whether an earlier session has left the table at this path."""
+        try:
+            self.spark.read.schema(_schema_with_bucket()).parquet(self.path)
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return False
+        return True
 
     def read(self) -> DataFrame:
         if not self._exists:

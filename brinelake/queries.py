@@ -23,7 +23,7 @@ from brinelake.sources.csv_drop import bronze_batch
 from brinelake.sources.inputs import read_input
 from brinelake.storage import new_folder, new_schema_name
 from brinelake.streaming import continuous
-from brinelake.streaming.landing import recorded_topic_stream
+from brinelake.streaming.landing import recorded_table_stream
 
 LINES = "sale_feed_lines"
 MESSAGES = "sale_messages"
@@ -42,7 +42,7 @@ def records_of(spark: SparkSession, folder: str) -> DataFrame:
 
 def topic_of(spark: SparkSession, folder: str) -> refresh_plan.TopicStream:
     """The recorded sales topic in `folder`, as a stream factory."""
-    return lambda: recorded_topic_stream(spark, folder, f"{MESSAGES}.parquet")
+    return lambda: recorded_table_stream(spark, f"{folder.rstrip('/')}/{MESSAGES}.parquet")
 
 
 def new_lakehouse(spark: SparkSession, prefix: str = "lakehouse", use_catalog: bool = True) -> Lakehouse:

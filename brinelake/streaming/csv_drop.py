@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brinelake.schemas import BATCH_SOURCE, SALE_FIELDS
+from brinelake.streaming.landing import NEVER
 
 # All eight fields are declared as text: no inference, the field text as in the file.
 DROP_SCHEMA = ", ".join(f"{name} string" for name in SALE_FIELDS)
@@ -28,6 +29,7 @@ def csv_drop_stream(spark: SparkSession, folder: str, files_per_batch: int | Non
         .option("ignoreTrailingWhiteSpace", "false")
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", "*.csv")
+        .option("maxFileAge", NEVER)
     )
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
@@ -36,7 +38,8 @@ def csv_drop_stream(spark: SparkSession, folder: str, files_per_batch: int | Non
     relative = F.regexp_extract(F.col("_metadata.file_path"), f"{prefix}(.*)$", 1)
     return rows.select(
         *SALE_FIELDS,
-        relative.alias("file_name"),
+        # The path is an address, in which a plus sign stands for itself.
+        F.url_decode(F.replace(relative, F.lit("+"), F.lit("%2B"))).alias("file_name"),
         F.current_timestamp().alias("_ingested_at"),
         F.lit(BATCH_SOURCE).alias("_source"),
     )

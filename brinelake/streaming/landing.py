@@ -10,9 +10,11 @@ from brinelake.schemas import BRONZE_STREAM_SCHEMA, SALES_TOPIC, TOPIC_RECORD_SC
 from brinelake.sources.topic import bronze_stream_rows, sales_records
 
 
-def recorded_topic_stream(
-    spark: SparkSession, folder: str, file_glob: str = "*.parquet", files_per_batch: int | None = None
-) -> DataFrame:
+#: File streams skip files that are older than this; a late file must still be read.
+NEVER = "36500d"
+
+
+def recorded_topic_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream a recorded topic: Parquet files of records (Kafka's columns) under a folder.
 
     Each file is read once per checkpoint, so files added later are picked up
@@ -21,14 +23,25 @@ def recorded_topic_stream(
     """
     reader = (
         spark.readStream.schema(TOPIC_RECORD_SCHEMA)
-        .option("pathGlobFilter", file_glob)
+        .option("pathGlobFilter", "*.parquet")
         .option("recursiveFileLookup", "true")
+        .option("maxFileAge", NEVER)
     )
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
     return reader.parquet(folder)
 
 
+def recorded_table_stream(spark: SparkSession, table: str) -> DataFrame:
+    """Stream a recorded topic that is one Parquet table: a single file or a folder of part files.
+
+    A missing table is an error here, where a stream would find nothing to read.
+    """
+    spark.read.schema(TOPIC_RECORD_SCHEMA).parquet(table)
+    # File streams take a single file only by a pattern.
+    return recorded_topic_stream(spark, f"{table[:-1]}[{table[-1]}]")
+
+
 def land_records(
     records: DataFrame,
     sink: str,
@@ -62,7 +75,3 @@ def landed_rows(spark: SparkSession, sink: str) -> DataFrame:
     """The committed rows of a bronze sink (files of failed batches are ignored)."""
     return spark.read.schema(BRONZE_STREAM_SCHEMA).parquet(sink)
 
-
-def empty_bronze_stream(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], BRONZE_STREAM_SCHEMA)
-

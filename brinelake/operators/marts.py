@@ -122,6 +122,26 @@ def customer_summary(unified: DataFrame) -> DataFrame:
     )
 
 
+def cohort_retention(unified: DataFrame) -> DataFrame:
+    """Per month of first purchase and months since: the cohort's size, its buyers then and their revenue.
+
+    Sales without a customer or a time are left out. One row per customer and month is made
+    first, so a customer with many sales is small from then on.
+    """
+    monthly = (
+        unified.where("customer_id is not null and sold_at is not null")
+        .groupBy("customer_id", utc_month(F.col("sold_at")).alias("month"))
+        .agg(F.sum(to_cents(F.col("line_total"))).alias("_cents"))
+    )
+    first = Window.partitionBy("customer_id")
+    since = F.months_between("month", "cohort_month").cast("int")
+    cohorts = monthly.withColumn("cohort_month", F.min("month").over(first)).withColumn("months_since", since)
+    grouped = cohorts.groupBy("cohort_month", "months_since").agg(F.count(F.lit(1)).alias("customers"), F.sum("_cents").alias("_cents_sum"))
+    # In its first month, all of a cohort buys.
+    size = F.first("customers").over(Window.partitionBy("cohort_month").orderBy("months_since"))
+    return grouped.select("cohort_month", "months_since", size.alias("cohort_size"), "customers", _revenue().alias("revenue"))
+
+
 def product_revenue(unified: DataFrame) -> DataFrame:
     """Per product label: orders, units, revenue and unweighted mean unit price."""
     grouped = _with_units(unified).groupBy("product").agg(_orders(), _units(), _revenue_sum(), *_price_parts())

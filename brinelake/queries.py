@@ -252,6 +252,11 @@ def stream_lateness_profile(spark: SparkSession, folder: str) -> DataFrame:
     return audit.stream_lateness_profile(_table(spark, folder, "bronze_stream"))
 
 
+def hourly_topic_throughput(spark: SparkSession, folder: str) -> DataFrame:
+    """Records per topic partition and broker hour, and the idle hours before each."""
+    return audit.hourly_throughput(records_of(spark, folder))
+
+
 def producer_retry_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Records sent more than once with identical key and value bytes."""
     return audit.producer_retry_duplicates(records_of(spark, folder))
@@ -284,6 +289,11 @@ def product_revenue(spark: SparkSession, folder: str) -> DataFrame:
     return marts.product_revenue(_unified(spark, folder))
 
 
+def customer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """How many customers of each first-purchase month come back later, and what they spend."""
+    return marts.cohort_retention(_unified(spark, folder))
+
+
 def daily_channel_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Daily orders and revenue per sales channel."""
     return marts.daily_channel_revenue(_unified(spark, folder))

@@ -2,12 +2,26 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brinelake.storage import stored
 
 
+def spanning(nodes: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For each node, the least one that it reaches over the pairs (a, b)."""
+    label = np.arange(nodes)
+    while True:
+        new = label.copy()
+        np.minimum.at(new, a, label[b])
+        np.minimum.at(new, b, label[a])
+        new = new[new]
+        if (new == label).all():
+            return label
+        label = new
+
+
 def _toward_least(links: DataFrame, larger_only: bool) -> DataFrame:
     """Link each node's neighbours to the least node among them and itself.
 

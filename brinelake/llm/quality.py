@@ -60,9 +60,9 @@ def measure(documents: DataFrame, carried: list[str]) -> DataFrame:
     """
     languages = common_words(documents).withColumnRenamed("lang", "known")
     lines = F.filter(F.split(F.coalesce("text", F.lit("")), "\n"), lambda line: F.btrim(line, F.lit(" \t\x0b\f\r")) != "")
-    shifted = lambda value: F.call_function("shiftright", value, F.col("bits"))
-    place = lambda value: value - F.call_function("shiftleft", shifted(value), F.col("bits"))
-    after = lambda name: F.slice(name, 2, F.greatest(F.size(name), F.lit(1)))
+    shifted = lambda value: F.call_function("shiftright", value, F.col("bits"))
+    place = lambda value: value - F.call_function("shiftleft", shifted(value), F.col("bits"))
+    after = lambda name: F.slice(name, 2, F.greatest(F.size(name), F.lit(1)))
     rows = (
         documents.select(F.struct(*carried).alias("document"), "text", "lang")
         .join(F.broadcast(languages), F.col("lang").eqNullSafe(F.col("known")), "left")
@@ -130,7 +130,7 @@ def judge(measured: DataFrame) -> DataFrame:
     The references are sums over all documents of a language; documents without a
     language are a group like any other. A distance is null where a text has no words.
     """
-    sums = lambda name, size: F.array(*(F.sum(F.get(name, F.lit(i))) for i in range(size)))
+    sums = lambda name, size: F.array(*(F.sum(F.get(name, F.lit(i))) for i in range(size)))
     references = measured.groupBy(F.col("lang").alias("known")).agg(
         sums("classes", 5).alias("all_classes"), F.filter(sums("common", COMMON_WORDS + 1), lambda n: n.isNotNull()).alias("all_common")
     )

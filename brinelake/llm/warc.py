@@ -222,7 +222,7 @@ def read_archives(archives: DataFrame, payloads: bool = True) -> DataFrame:
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Archive every page, then read the archives back: each page's payload size, digest and kind of record."""
     archives = write_archives(read_input(spark, folder, "pages"), new_folder(spark, "warc"))
-    page = lambda name: F.expr(f"nullif(substring({name}, {len(_ID) + 1}), '')").cast("long")
+    page = lambda name: F.expr(f"nullif(substring({name}, {len(_ID) + 1}), '')").cast("long")
     return read_archives(archives, payloads=False).select(
         page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to"), "problem"
     )

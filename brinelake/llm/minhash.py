@@ -30,6 +30,7 @@ SIMILARITY = 0.8
 BANDS, BAND = 21, 6  # two texts of similarity 0.8 agree on a band in 998 of 1000 cases, of 0.85 in all but 1 of 20,000
 MARGIN = 0.15  # over four standard deviations of an estimated similarity of 0.8
 CHUNK = 512
+SLOTS = 1 << 26
 _DRAWN = np.random.default_rng(1).integers(0, 1 << 32, (2, PERMUTATIONS), np.uint32)
 _FACTORS, _SHIFTS = _DRAWN[0] | np.uint32(1), _DRAWN[1]
 _PLACES = np.random.default_rng(2).integers(0, 1 << 63, SHINGLE, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -171,6 +172,19 @@ def links_within(rows: DataFrame, measure: Callable[[list[bytes], list[bytes]],
     return settled.where("near").select(F.col("node").alias("a"), F.col("first").alias("b")).unionByName(compared).where("a != b")
 
 
+def _perhaps_among(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
+    """Drop most rows whose key is no node of `wanted`, and none whose key is one, without a shuffle.
+
+    The nodes set bits in a table of `SLOTS` bits, sent to all tasks: at most 2^20 numbers,
+    however many nodes there are. The fuller it is, the more rows pass.
+    """
+    slot = lambda name: F.pmod(F.col(name), F.lit(SLOTS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (slot("node") % 64).cast("int"))
+    table = wanted.groupBy(F.floor(slot("node") / 64).alias("word")).agg(F.bit_or(bit).alias("bits"))
+    placed = rows.withColumn("word", F.floor(slot(key) / 64)).join(F.broadcast(table), "word")
+    return placed.where(F.getbit("bits", slot(key) % 64) == 1).select(rows.columns)
+
+
 def near_duplicates(prints: DataFrame, documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Group texts whose sets of word shingles have a Jaccard similarity of `similarity` or more.
 
@@ -189,7 +203,7 @@ def near_duplicates(prints: DataFrame, documents: DataFrame, similarity: float =
     # One document stands for all copies of its text, so copies are not read into one task.
     chosen = texts.join(likely, F.col("key") == F.col("node")).select("node", "first_id", F.col("component").alias("group"))
     told = documents.select("doc_id", text_key(F.col("text")).alias("key"), "text")
-    sets = told.join(chosen, F.col("doc_id").eqNullSafe(F.col("first_id")) & (F.col("key") == F.col("node"))).select("group", "node", shingle_sets(F.col("text")).alias("value"))
+    sets = _perhaps_among(told, "key", likely).join(chosen, F.col("doc_id").eqNullSafe(F.col("first_id")) & (F.col("key") == F.col("node"))).select("group", "node", shingle_sets(F.col("text")).alias("value"))
     found = components(links_within(sets, _jaccard, similarity))
     grouped = texts.join(found, F.col("key") == F.col("node"), "left").select("key", "first_id", F.coalesce("component", "key").alias("component"))
     smallest = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))

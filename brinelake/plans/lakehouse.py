@@ -156,6 +156,23 @@ class Lakehouse:
             self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
         self._generation[name] = self.generation(name) + 1
 
+    def follow(self, name: str, source: str) -> None:
+        """Put a table into the generation of the one it is made from.
+
+        They differ after a full refresh that stopped between the two.
+        """
+        wanted = self.generation(source)
+        if self.generation(name) != wanted:
+            if self.use_catalog:
+                self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
+            self._generation[name] = wanted
+
+    def latest(self, name: str, column: str, schema: T.StructType):
+        """The greatest value of a column among the rows stored so far; None without any."""
+        if not self._folder_exists(self.location(name)):
+            return None
+        return self.spark.read.schema(schema).format(self.table_format).load(self.location(name)).agg(F.max(column)).first()[0]
+
     # Writes ------------------------------------------------------------------
 
     def overwrite(self, name: str, df: DataFrame) -> None:

@@ -7,7 +7,7 @@ job, so a failed step never leaves a later table built from partial input.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -17,8 +17,8 @@ from brinelake.operators.marts import channel_category, daily_category
 from brinelake.operators.silver import assert_strict, silver_batch, silver_stream
 from brinelake.operators.unify import unify
 from brinelake.plans.lakehouse import Lakehouse
-from brinelake.schemas import BRONZE_STREAM_SCHEMA, TABLE_ORDER
-from brinelake.sources.csv_drop import bronze_batch
+from brinelake.schemas import BRONZE_STREAM_SCHEMA, SALES_TOPIC, SILVER_SCHEMA, TABLE_ORDER
+from brinelake.sources.csv_drop import bronze_batch, bronze_from_fields
 from brinelake.streaming.landing import land_records
 
 # A factory for the streaming DataFrame of topic records (Kafka or a recorded topic).
@@ -34,7 +34,7 @@ def now_utc() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc)
 
 
-def land_topic(lake: Lakehouse, topic: TopicStream | None, ingested_at: dt.datetime) -> None:
+def land_topic(lake: Lakehouse, topic: TopicStream | None, ingested_at: dt.datetime, topic_name: str = SALES_TOPIC) -> None:
     """Land unseen topic records into bronze_stream and make them visible to readers."""
     if topic is not None:
         land_records(
@@ -42,72 +42,102 @@ def land_topic(lake: Lakehouse, topic: TopicStream | None, ingested_at: dt.datet
             lake.location("bronze_stream"),
             lake.checkpoint_location("bronze_stream"),
             ingested_at=ingested_at,
+            topic=topic_name,
         )
     lake.register("bronze_stream", BRONZE_STREAM_SCHEMA)
 
 
-def publish_downstream(lake: Lakehouse, strict: bool = False, landed_at: dt.datetime | None = None) -> None:
-    """Rebuild silver and gold from the bronze tables, one table at a time.
+def clean_new_records(lake: Lakehouse) -> None:
+    """Append to silver_stream what bronze_stream holds beyond it.
 
-    With `landed_at`, silver_stream is kept incrementally: only the bronze
-    rows this run landed (stamped `landed_at`) are cleaned and appended. The
-    result equals a rebuild, since cleaning is per record and bronze_stream
-    only grows, but the work grows with the new records instead of the whole
-    history.
+    That is every record landed after the newest cleaned one, whichever run landed
+    it, so records of a run that stopped after landing are not lost. The result
+    equals a rebuild, but the work grows with the new records.
     """
-    bronze_b = lake.read("bronze_batch")
-    bronze_s = lake.read("bronze_stream")
+    lake.follow("silver_stream", "bronze_stream")
+    cleaned = lake.latest("silver_stream", "_ingested_at", SILVER_SCHEMA)
+    rows = lake.read("bronze_stream")
+    if cleaned is not None:
+        rows = rows.where(F.col("_ingested_at") > F.lit(cleaned.astimezone(dt.timezone.utc)))
+    lake.append("silver_stream", silver_stream(rows))
+
+
+def refresh_steps(
+    lake: Lakehouse,
+    files: DataFrame,
+    topic: TopicStream | None,
+    ingested_at: dt.datetime,
+    strict: bool = False,
+    full: bool = False,
+    incremental: bool = False,
+    topic_name: str = SALES_TOPIC,
+) -> Iterator[str]:
+    """The refresh table by table: yields each table's name once it is complete.
+
+    See `run_refresh` for the arguments. A caller that stops early leaves the later
+    tables as they were; the next refresh carries on from what is stored.
+    """
+    lake.create_schema()
+    if full:
+        for name in TABLE_ORDER:
+            lake.new_generation(name)
+    bronze = bronze_batch if "line" in files.columns else bronze_from_fields
+    lake.overwrite("bronze_batch", bronze(files, ingested_at))
+    yield "bronze_batch"
+    land_topic(lake, topic, ingested_at, topic_name)
+    yield "bronze_stream"
+    bronze_b, bronze_s = lake.read("bronze_batch"), lake.read("bronze_stream")
     if strict:
         assert_strict(bronze_b, bronze_s)
     lake.overwrite("silver_batch", silver_batch(bronze_b))
-    if landed_at is None:
-        lake.overwrite("silver_stream", silver_stream(bronze_s))
+    yield "silver_batch"
+    if incremental:
+        clean_new_records(lake)
     else:
-        new_rows = bronze_s.where(F.col("_ingested_at") == F.lit(landed_at).cast("timestamp"))
-        lake.append("silver_stream", silver_stream(new_rows))
+        lake.overwrite("silver_stream", silver_stream(bronze_s))
+    yield "silver_stream"
     lake.overwrite("silver_unified", unify(lake.read("silver_batch"), lake.read("silver_stream")))
+    yield "silver_unified"
     unified = lake.read("silver_unified")
     lake.overwrite("gold_daily_category", daily_category(unified))
+    yield "gold_daily_category"
     lake.overwrite("gold_channel_category", channel_category(unified))
+    yield "gold_channel_category"
 
 
 def run_refresh(
     lake: Lakehouse,
-    lines: DataFrame,
+    files: DataFrame,
     topic: TopicStream | None,
     ingested_at: dt.datetime | None = None,
-    strict: bool = False,
-    full: bool = False,
-    incremental: bool = False,
+    **options,
 ) -> dt.datetime:
-    """One refresh over the landed files (`lines`) and the topic.
+    """One refresh over the landed files and the records of the topic `topic_name`.
 
-    A full refresh first moves every table, and the stream progress kept with
+    `files` holds either the lines of the files (see `bronze_batch`) or the fields read
+    from a folder of CSV files (see `read_drop_files`).
+
+    A `full` refresh first moves every table, and the stream progress kept with
     bronze_stream, to new folders, so the topic is read again from its
-    earliest record. In strict mode a time or price text that cannot be read
+    earliest record. With `strict`, a time or price text that cannot be read
     stops the job before anything past bronze is written. With
-    `incremental`, silver_stream grows by the records this run landed instead
+    `incremental`, silver_stream grows by the records not cleaned yet instead
     of being rebuilt. Returns the ingestion time stamped on the rows landed by
     this run.
     """
     stamp = ingested_at or now_utc()
-    lake.create_schema()
-    if full:
-        for name in TABLE_ORDER:
-            lake.new_generation(name)
-    lake.overwrite("bronze_batch", bronze_batch(lines, stamp))
-    land_topic(lake, topic, stamp)
-    publish_downstream(lake, strict=strict, landed_at=stamp if incremental else None)
+    for _ in refresh_steps(lake, files, topic, stamp, **options):
+        pass
     return stamp
 
 
-def table_counts(lake: Lakehouse) -> DataFrame:
+def table_counts(lake: Lakehouse, names: list[str] = TABLE_ORDER) -> DataFrame:
     """One row per lakehouse table: table_name, layer and its row count."""
     parts = [
         lake.read(name).agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(name).alias("table_name"), F.lit(layer_of(name)).alias("layer"), "rows"
         )
-        for name in TABLE_ORDER
+        for name in names
     ]
     return reduce(DataFrame.unionByName, parts)
 

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from brinelake.plans.history import History
 from brinelake.plans.lakehouse import Lakehouse
-from brinelake.plans.refresh import TopicStream, run_refresh
+from brinelake.plans.refresh import TopicStream, refresh_steps, run_refresh, table_counts
 from brinelake.schemas import BRONZE_STREAM_SCHEMA, SILVER_SCHEMA, TABLE_ORDER
 
 FULL_REFRESH = "full_refresh"
@@ -61,6 +61,34 @@ def replay_schedule(
     return history
 
 
+def run_attempts(
+    open_lake: Callable[[], Lakehouse],
+    attempts: DataFrame,
+    lines: DataFrame,
+    topic: TopicStream,
+    before_run: Callable[[Row], None] | None = None,
+) -> DataFrame:
+    """Run refreshes of which some stop half-way, each with only what earlier ones stored.
+
+    `attempts` has attempt_id, started_at, mode and stopped_after: the table after which
+    the attempt breaks off, or null. `open_lake` opens the same lakehouse anew for each.
+    Returns attempt_id, table_name and rows for every table that an attempt wrote.
+    """
+    counts = []
+    for attempt in attempts.select("attempt_id", "started_at", "mode", "stopped_after").orderBy("started_at", "attempt_id").collect():
+        if before_run is not None:
+            before_run(attempt)
+        lake, written = open_lake(), []
+        visible = lines.where(F.col("landed_at") < F.lit(attempt.started_at))
+        full = attempt.mode == FULL_REFRESH
+        for name in refresh_steps(lake, visible, topic, attempt.started_at, full=full, incremental=True):
+            written.append(name)
+            if name == attempt.stopped_after:
+                break
+        counts += [(attempt.attempt_id, r.table_name, r.rows) for r in table_counts(lake, written).collect()]
+    return lines.sparkSession.createDataFrame(counts, "attempt_id long, table_name string, rows long")
+
+
 def table_schema(lake: Lakehouse, name: str):
     if name == "bronze_stream":
         return BRONZE_STREAM_SCHEMA

@@ -17,6 +17,10 @@ from pyspark.sql import functions as F
 from brinelake.functions.text import is_number_text
 from brinelake.schemas import BATCH_SOURCE, SALE_FIELDS
 
+# Fields that may become numbers. The others are text even if all their values are
+# digits: an id of "0012" is not 12.
+_MEASURES = ("price", "quantity")
+
 # Every field is read as text first; inference then decides which are numeric.
 _TEXT_SCHEMA = ", ".join(f"{name} string" for name in SALE_FIELDS)
 
@@ -50,15 +54,15 @@ def parse_drop_lines(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 
 
 def infer_numeric_fields(parsed: DataFrame) -> list[str]:
-    """Fields whose every non-null value, over all files, is a number.
+    """Price and quantity, each if its every non-null value, over all files, is a number.
 
-    One aggregation over the parsed rows; the result is eight flags.
+    One aggregation over the parsed rows; the result is two flags.
     """
     checks = [
-        F.bool_and(F.col(n).isNull() | is_number_text(F.col(n))).alias(n) for n in SALE_FIELDS
+        F.bool_and(F.col(n).isNull() | is_number_text(F.col(n))).alias(n) for n in _MEASURES
     ]
     row = parsed.agg(*checks).first()
-    return [n for n in SALE_FIELDS if row is not None and row[n] is not False]
+    return [n for n in _MEASURES if row is not None and row[n] is not False]
 
 
 def _ingestion_time(ingested_at: dt.datetime | None) -> Column:
@@ -98,7 +102,9 @@ def read_drop_files(spark: SparkSession, folder: str) -> DataFrame:
         .csv(folder)
     )
     prefix = re.escape(folder.rstrip("/")) + "/"
-    return rows.select(*SALE_FIELDS, F.regexp_extract(F.col("_metadata.file_path"), f"{prefix}(.*)$", 1).alias("file_name"))
+    relative = F.regexp_extract(F.col("_metadata.file_path"), f"{prefix}(.*)$", 1)
+    # The path is an address, in which a plus sign stands for itself.
+    return rows.select(*SALE_FIELDS, F.url_decode(F.replace(relative, F.lit("+"), F.lit("%2B"))).alias("file_name"))
 
 
 def bronze_from_fields(

@@ -3,25 +3,31 @@
 A document must pass two plain rules (enough words, not mostly repetition) and look like
 its language: the shares of its character classes and of the language's commonest words
 must lie near those of all the language's documents, measured by Jensen-Shannon distance.
+Common words are counted in groups by rank. A few groups have steady shares even in short
+texts, while a text that lacks the words, as one in another language does, lies far off.
 Texts too short for stable shares are not held to the distances.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from brinelake.sources.inputs import read_input
 from brinelake.storage import stored
 
 SYMBOLS = "#*$%&|<>"
-COMMON_WORDS = 12
+#: The last rank of each group of common words.
+GROUP_ENDS = (4, 12, 100)
+SLOTS = 64
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 #: A text must have so many words to be held to the distances below.
 MIN_WORDS_TO_COMPARE = 50
 MAX_CLASS_DISTANCE = 0.28
-MAX_WORD_DISTANCE = 0.42
+#: For long texts. Shares of fewer words vary more, so the square grows by WORD_NOISE / n_words.
+MAX_WORD_DISTANCE = 0.2
+WORD_NOISE = 1.5
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 
@@ -37,8 +43,14 @@ def _sum(values: Column, of_what: str) -> Column:
     return F.aggregate(values, F.lit(0).cast(of_what), lambda a, b: a + b)
 
 
+def _slot(word: Column) -> Column:
+    return word.bitwiseAND(F.lit(SLOTS - 1)).cast("int")
+
+
 def common_words(documents: DataFrame, sample: int = 20_000) -> DataFrame:
-    """Hashes of the commonest words of each language: lang, common (array of long).
+    """The commonest words of each language: lang, slots (array of maps from hash to group).
+
+    The last bits of a word's hash name its slot, so a look-up compares one or two words.
 
     Only the choice of words comes from a sample, of about `sample` documents, so the
     result has no more rows than that. Ties go to the smaller hash.
@@ -46,8 +58,12 @@ def common_words(documents: DataFrame, sample: int = 20_000) -> DataFrame:
     share = min(1.0, sample / max(1, documents.count()))
     words = documents.where(F.rand(seed=0) < share).select("lang", F.explode(_words(F.col("text"))).alias("word"))
     counts = words.groupBy("lang", F.xxhash64("word").alias("word")).count().where("count > 1")
-    ranked = F.sort_array(F.collect_list(F.struct(-F.col("count"), "word")))
-    return counts.groupBy("lang").agg(F.transform(F.slice(ranked, 1, COMMON_WORDS), lambda w: w["word"]).alias("common"))
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
+    ranked = counts.withColumn("rank", rank).where(F.col("rank") <= GROUP_ENDS[-1])
+    group = sum((F.col("rank") > end).cast("int") for end in GROUP_ENDS)
+    listed = ranked.groupBy("lang").agg(F.collect_list(F.struct("word", group.alias("group"))).alias("listed"))
+    in_slot = lambda slot: F.filter("listed", lambda entry: _slot(entry["word"]) == slot)
+    return listed.select("lang", F.transform(F.sequence(F.lit(0), F.lit(SLOTS - 1)), lambda slot: F.map_from_entries(in_slot(slot))).alias("slots"))
 
 
 def measure(documents: DataFrame, carried: list[str]) -> DataFrame:
@@ -56,7 +72,7 @@ def measure(documents: DataFrame, carried: list[str]) -> DataFrame:
     A null text counts as an empty one. A word is repeated if it lies in a run of three
     words that the text has twice or more. A line is a duplicate if it has a word and
     equals an earlier line. `classes` counts characters: small letters, capitals, digits,
-    stops, others. `common` counts the language's commonest words, and the rest last.
+    stops, others. `common` counts each group of the language's common words, and the rest last.
     """
     languages = common_words(documents).withColumnRenamed("lang", "known")
     lines = F.filter(F.split(F.coalesce("text", F.lit("")), "\n"), lambda line: F.btrim(line, F.lit(" \t\x0b\f\r")) != "")
@@ -67,9 +83,10 @@ def measure(documents: DataFrame, carried: list[str]) -> DataFrame:
         documents.select(F.struct(*carried).alias("document"), "text", "lang")
         .join(F.broadcast(languages), F.col("lang").eqNullSafe(F.col("known")), "left")
         .withColumn("words", _words(F.col("text")))
+        .withColumn("hashes", F.transform("words", lambda word: F.xxhash64(word)))
         .withColumns(
             {
-                "hashes": F.transform("words", lambda word: F.xxhash64(word)),
+                "groups": F.filter(F.transform("hashes", lambda word: F.get("slots", _slot(word))[word]), lambda group: group.isNotNull()),
                 "letters": F.length(F.array_join("words", "")),
                 "lines": lines,
                 # What is neither a small letter nor white space: a few characters in a hundred.
@@ -95,7 +112,7 @@ def measure(documents: DataFrame, carried: list[str]) -> DataFrame:
     covered = F.transform(F.arrays_zip(F.col("repeated").alias("a"), after("repeated").alias("b")), lambda pair: F.least(F.lit(3), pair["b"] - pair["a"]))
     marks = F.length("marks")
     kinds = [F.length(F.regexp_replace("marks", pattern, "")) for pattern in (r"\P{Lu}+", r"\P{Nd}+", r"[^.,;:'-]+")]
-    often = F.transform(F.coalesce("common", F.array().cast("array<bigint>")), lambda word: F.size("hashes") - F.size(F.array_remove("hashes", word)))
+    often = [F.size("groups") - F.size(F.array_remove("groups", group)) for group in range(len(GROUP_ENDS))]
     counts = {
         "n_words": F.size("words"),
         "word_chars": F.col("letters"),
@@ -108,7 +125,7 @@ def measure(documents: DataFrame, carried: list[str]) -> DataFrame:
         "lang",
         *(count.cast("long").alias(name) for name, count in counts.items()),
         F.array(F.col("letters") - marks, *kinds, marks - sum(kinds)).alias("classes"),
-        F.array_append(often, F.size("hashes") - _sum(often, "int")).alias("common"),
+        F.array(*often, F.size("hashes") - F.size("groups")).alias("common"),
     )
 
 
@@ -132,10 +149,11 @@ def judge(measured: DataFrame) -> DataFrame:
     """
     sums = lambda name, size: F.array(*(F.sum(F.get(name, F.lit(i))) for i in range(size)))
     references = measured.groupBy(F.col("lang").alias("known")).agg(
-        sums("classes", 5).alias("all_classes"), F.filter(sums("common", COMMON_WORDS + 1), lambda n: n.isNotNull()).alias("all_common")
+        sums("classes", 5).alias("all_classes"), sums("common", len(GROUP_ENDS) + 1).alias("all_common")
     )
-    enough = (F.col("n_words") >= MIN_WORDS_TO_COMPARE) & (F.size("common") > 1)
-    unlike = (F.col("class_distance") > MAX_CLASS_DISTANCE) | (F.col("word_distance") > MAX_WORD_DISTANCE)
+    enough = (F.col("n_words") >= MIN_WORDS_TO_COMPARE) & (F.get("all_common", F.lit(0)) > 0)
+    most = F.sqrt(MAX_WORD_DISTANCE**2 + WORD_NOISE / F.col("n_words"))
+    unlike = (F.col("class_distance") > MAX_CLASS_DISTANCE) | (F.col("word_distance") > most)
     return (
         measured.join(references, F.col("lang").eqNullSafe(F.col("known")), "left")
         .withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")))

@@ -1,3 +1,4 @@
+import random
 import re
 from collections import Counter
 
@@ -28,3 +29,16 @@ def test_no_rows_and_no_language(spark):
     assert judge(measure(frame(spark, []), ["doc_id"])).count() == 0
     unnamed = frame(spark, [(i, prose(i, 100)) for i in range(9)]).selectExpr("doc_id", "text", "cast(null as string) as lang")
     assert judge(measure(unnamed, ["doc_id"])).where("kept").count() == 9
+
+
+def test_text_without_the_common_words_of_its_language(spark):
+    # Made-up sentences: random words, of which every sixth is a common one of the language.
+    def sentence(seed, common, words):
+        rng = random.Random(seed)
+        return " ".join(rng.choice(common) if i % 6 == 0 else word for i, word in enumerate(prose(seed, words).split()))
+
+    languages = {"en": "the of and to in is that it was for".split(), "de": "der die und den von zu das mit sich auf".split()}
+    rows = [(1000 * k + i, sentence(1000 * k + i, common, 60 + 5 * i), lang) for k, (lang, common) in enumerate(languages.items()) for i in range(60)]
+    wrong = [(5000, sentence(1, languages["de"], 60), "en"), (5001, sentence(2, languages["en"], 400), "de"), (5002, prose(3, 200), "en")]
+    got = judge(measure(spark.createDataFrame(rows + wrong, "doc_id long, text string, lang string"), ["doc_id"]))
+    assert {r["document"]["doc_id"] for r in got.where("not kept").collect()} == {5000, 5001, 5002}

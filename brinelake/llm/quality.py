@@ -47,16 +47,14 @@ def _slot(word: Column) -> Column:
     return word.bitwiseAND(F.lit(SLOTS - 1)).cast("int")
 
 
-def common_words(documents: DataFrame, sample: int = 20_000) -> DataFrame:
+def common_words(documents: DataFrame) -> DataFrame:
     """The commonest words of each language: lang, slots (array of maps from hash to group).
 
     The last bits of a word's hash name its slot, so a look-up compares one or two words.
-
-    Only the choice of words comes from a sample, of about `sample` documents, so the
-    result has no more rows than that. Ties go to the smaller hash.
+    All documents count, so that rare languages have their words too. Ties go to the
+    smaller hash. A language without a word that occurs twice has no row.
     """
-    share = min(1.0, sample / max(1, documents.count()))
-    words = documents.where(F.rand(seed=0) < share).select("lang", F.explode(_words(F.col("text"))).alias("word"))
+    words = documents.select("lang", F.explode(_words(F.col("text"))).alias("word"))
     counts = words.groupBy("lang", F.xxhash64("word").alias("word")).count().where("count > 1")
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
     ranked = counts.withColumn("rank", rank).where(F.col("rank") <= GROUP_ENDS[-1])
@@ -151,7 +149,7 @@ def judge(measured: DataFrame) -> DataFrame:
     references = measured.groupBy(F.col("lang").alias("known")).agg(
         sums("classes", 5).alias("all_classes"), sums("common", len(GROUP_ENDS) + 1).alias("all_common")
     )
-    enough = (F.col("n_words") >= MIN_WORDS_TO_COMPARE) & (F.get("all_common", F.lit(0)) > 0)
+    enough = F.col("n_words") >= MIN_WORDS_TO_COMPARE
     most = F.sqrt(MAX_WORD_DISTANCE**2 + WORD_NOISE / F.col("n_words"))
     unlike = (F.col("class_distance") > MAX_CLASS_DISTANCE) | (F.col("word_distance") > most)
     return (

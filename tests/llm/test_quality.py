@@ -2,7 +2,7 @@ import random
 import re
 from collections import Counter
 
-from brinelake.llm.quality import COUNTS, judge, measure
+from brinelake.llm.quality import COUNTS, common_words, judge, measure
 from tests.llm.texts import frame, odd_texts, prose
 
 
@@ -42,3 +42,18 @@ def test_text_without_the_common_words_of_its_language(spark):
     wrong = [(5000, sentence(1, languages["de"], 60), "en"), (5001, sentence(2, languages["en"], 400), "de"), (5002, prose(3, 200), "en")]
     got = judge(measure(spark.createDataFrame(rows + wrong, "doc_id long, text string, lang string"), ["doc_id"]))
     assert {r["document"]["doc_id"] for r in got.where("not kept").collect()} == {5000, 5001, 5002}
+
+
+def test_common_words_of_rare_languages(spark):
+    # Made-up texts: 60,000 in one language and one in each of 40 others.
+    many = spark.range(60_000).selectExpr("'one two' as text", "'en' as lang")
+    rare = spark.range(40).selectExpr("'three four three' as text", "concat('x', id) as lang")
+    assert common_words(many.unionByName(rare)).count() == 41
+
+
+def test_symbols_in_a_language_without_common_words(spark):
+    # Made-up texts in which no word occurs twice.
+    rows = [(i, " ".join(f"{word}{'abcdefghij'[k % 10]}{'abcdefghij'[k // 10]}{'klmnopqrst'[i]}" for k, word in enumerate(["word"] * 100)), "x") for i in range(10)]
+    rows.append((10, " ".join(f"{i}#{i * i}%" for i in range(100)), "x"))
+    got = judge(measure(spark.createDataFrame(rows, "doc_id long, text string, lang string"), ["doc_id"]))
+    assert [r["document"]["doc_id"] for r in got.where("not kept").collect()] == [10]

@@ -74,8 +74,6 @@ def measure(documents: DataFrame, carried: list[str]) -> DataFrame:
     """
     languages = common_words(documents).withColumnRenamed("lang", "known")
     lines = F.filter(F.split(F.coalesce("text", F.lit("")), "\n"), lambda line: F.btrim(line, F.lit(" \t\x0b\f\r")) != "")
-    shifted = lambda value: F.call_function("shiftright", value, F.col("bits"))
-    place = lambda value: value - F.call_function("shiftleft", shifted(value), F.col("bits"))
     after = lambda name: F.slice(name, 2, F.greatest(F.size(name), F.lit(1)))
     rows = (
         documents.select(F.struct(*carried).alias("document"), "text", "lang")
@@ -89,23 +87,22 @@ def measure(documents: DataFrame, carried: list[str]) -> DataFrame:
                 "lines": lines,
                 # What is neither a small letter nor white space: a few characters in a hundred.
                 "marks": F.regexp_replace(F.coalesce("text", F.lit("")), r"[\p{Ll}\s]+", ""),
-                "bits": F.length(F.bin(F.size("words").cast("long"))),
             }
         )
         .withColumn("second", after("hashes"))
-        # A window's hash gives its lowest bits to the window's place, so a plain sort brings equal windows together.
+        # Sorting by hash, then place, brings equal windows together.
         .withColumn(
             "windows",
             F.sort_array(
                 F.transform(
                     F.slice(F.arrays_zip("hashes", "second", after("second")), 1, F.greatest(F.size("hashes") - 2, F.lit(0))),
-                    lambda window, i: F.call_function("shiftleft", F.xxhash64(window), F.col("bits")) + i,
+                    lambda window, i: F.struct(F.xxhash64(window).alias("hash"), i.alias("place")),
                 )
             ),
         )
         .withColumn("pairs", F.arrays_zip(F.col("windows").alias("a"), after("windows").alias("b")))
-        .withColumn("same", F.filter("pairs", lambda pair: shifted(pair["a"]) == shifted(pair["b"])))
-        .withColumn("repeated", F.sort_array(F.array_distinct(F.flatten(F.transform("same", lambda pair: F.array(place(pair["a"]), place(pair["b"])))))))
+        .withColumn("same", F.filter("pairs", lambda pair: pair["a"]["hash"] == pair["b"]["hash"]))
+        .withColumn("repeated", F.sort_array(F.array_distinct(F.flatten(F.transform("same", lambda pair: F.array(pair["a"]["place"], pair["b"]["place"]))))))
     )
     covered = F.transform(F.arrays_zip(F.col("repeated").alias("a"), after("repeated").alias("b")), lambda pair: F.least(F.lit(3), pair["b"] - pair["a"]))
     marks = F.length("marks")

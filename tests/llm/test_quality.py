@@ -57,3 +57,9 @@ def test_symbols_in_a_language_without_common_words(spark):
     rows.append((10, " ".join(f"{i}#{i * i}%" for i in range(100)), "x"))
     got = judge(measure(spark.createDataFrame(rows, "doc_id long, text string, lang string"), ["doc_id"]))
     assert [r["document"]["doc_id"] for r in got.where("not kept").collect()] == [10]
+
+
+def test_windows_whose_hashes_are_nearly_equal(spark):
+    # The hashes of the words 1 to 3 and of the words 4 to 6 differ in their top 12 bits alone.
+    text = " ".join(["w0 w6445 w1782 w0 w12420 w2671", *(f"x{i}" for i in range(2100))])
+    assert measure(frame(spark, [(1, text)]), ["doc_id"]).first()["n_repeat_words"] == 0

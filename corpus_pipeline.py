@@ -42,11 +42,14 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest doc_id of each group of near duplicates.
 
-    Of rows that are equal in doc_id and text, one stays. Rows without a doc_id all stay.
+    A document without a doc_id stays only if no other of its group has one. Between
+    documents of the same doc_id, or of none, the hash of the text decides, and of rows
+    that are equal in both, one stays.
     """
-    groups = simhash.near_duplicates(docs)
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]).select(docs.columns).unionByName(docs.where("doc_id is null"))
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text"))
+    groups = simhash.near_duplicates(docs.select(key.alias("doc_id"), "text"))
+    first = groups.where("doc_id = component_id").select("component_id").distinct()
+    return docs.join(first, key == first["component_id"], "left_semi").dropDuplicates(["doc_id", "text"])
 
 
 def cut_repeated_strings(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -17,6 +17,15 @@ def test_stages_keep_clean_documents_and_drop_the_rest(spark, tmp_path):
     assert shared[20:-20] not in kept[3] + kept[4] and kept[5] == rows[5][1]
 
 
+def test_one_document_stays_of_near_duplicates_without_ids(spark):
+    texts = [prose(i, 300) for i in range(4)]
+    near = texts[1] + " more"
+    rows = [(7, texts[0]), (None, texts[0]), (None, texts[1]), (None, texts[1]), (None, near), (None, texts[2]), (8, texts[3]), (8, texts[3] + " more")]
+    docs = spark.createDataFrame([(i, text, "en", "web", 0) for i, text in rows], SCHEMA)
+    kept = [(r["doc_id"], r["text"].removesuffix(" more")) for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()]
+    assert sorted(kept, key=str) == sorted([(7, texts[0]), (None, texts[1]), (None, texts[2]), (8, texts[3])], key=str)
+
+
 def test_empty_input_gives_no_pieces(spark, tmp_path):
     spark.createDataFrame([], SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0

@@ -52,8 +52,8 @@ def shingle_sets(texts: pa.Array) -> Sets:
 
     Fewer words make one shingle; a text without words, or a null one, has an empty set.
     """
-    words = split_words(pc.ascii_lower(texts.cast(pa.large_string())))
-    of_word = np.fromiter(map(xxhash.xxh3_64_intdigest, words.distinct.to_pylist()), np.uint64, len(words.distinct))
+    words = split_words(texts)
+    of_word = np.fromiter(map(xxhash.xxh3_64_intdigest, pc.ascii_lower(words.distinct).to_pylist()), np.uint64, len(words.distinct))
     hashes, rows = of_word[words.codes], words.rows()
     left = words.starts[1:][rows] - np.arange(len(hashes))  # words from here to the text's end
     ahead = np.concatenate((hashes, np.zeros(SHINGLE, np.uint64)))

@@ -1,6 +1,8 @@
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from brinelake.llm import tensored_minhash
@@ -41,9 +43,13 @@ def test_no_documents_give_no_rows(spark):
 
 
 def test_sets_at_the_limit_are_similar():
-    import numpy as np
-
     values = np.arange(100, dtype=np.uint64)
     as_bytes = [values[:n].tobytes() for n in (100, 80, 79)]
     rows, columns = tensored_minhash.similar_pairs(as_bytes[:1], as_bytes)
     assert rows.tolist() == [0, 0] and columns.tolist() == [0, 1]
+
+
+def test_part_of_an_array_has_the_same_sets():
+    texts = pa.array(["Ñandú é " * 9, "Été à São Paulo", None, "", "ÀB c"])
+    whole, part = tensored_minhash.shingle_sets(texts), tensored_minhash.shingle_sets(texts.slice(1))
+    assert part.hashes.tolist() == whole.hashes[whole.starts[1] :].tolist() and np.diff(part.starts).tolist() == [1, 0, 0, 1]

@@ -14,7 +14,7 @@ from collections.abc import Iterator
 from itertools import groupby
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -93,32 +93,30 @@ def repair(roles: list[str | None], before: int = 0, after: int | None = None) -
     return out[::-1]
 
 
-def _chats(block: pd.DataFrame) -> Iterator[tuple[int | None, pd.DataFrame]]:
+def _chats(block: pa.Table) -> Iterator[tuple[int | None, pa.Table]]:
     """The stretches of a sorted block that belong to one conversation each."""
-    ids = [None if pd.isna(i) else int(i) for i in block["conv_id"]]
     start = 0
-    for conv_id, rows in groupby(ids):
-        stop = start + sum(1 for _ in rows)
-        yield conv_id, block.iloc[start:stop]
-        start = stop
+    for conv_id, rows in groupby(block["conv_id"].to_pylist()):
+        size = sum(1 for _ in rows)
+        yield conv_id, block.slice(start, size)
+        start += size
 
 
-def _known(roles: pd.Series) -> list[str | None]:
-    named = roles.str.strip().str.lower()
+def _known(turns: pa.Table) -> list[str | None]:
+    named = ((role or "").strip().lower() for role in turns["role"].to_pylist())
     return [role if role in STATES[1:] else None for role in named]
 
 
-def _edges(block: pd.DataFrame) -> pd.DataFrame:
+def _edges(block: pa.Table) -> pa.Table:
     """Cost matrices of the first and the last conversation of a block, which may go on beyond it."""
-    block = block.sort_values("place")
-    chats = list(_chats(block))
+    chats = list(_chats(block.sort_by("place")))
     rows = []
     for i in sorted({0, len(chats) - 1}):
         conv_id, turns = chats[i]
-        roles = _known(turns["role"])
+        roles = _known(turns)
         costs = np.concatenate([_reached(roles, _from(state))[-1] for state in range(len(STATES))])
-        rows.append((int(block["block"].iloc[0]), conv_id, i, costs.tolist()))
-    return pd.DataFrame(rows, columns=["block", "conv_id", "nth", "costs"]).astype({"conv_id": "Int64"})
+        rows.append({"block": block["block"][0].as_py(), "conv_id": conv_id, "nth": i, "costs": costs.tolist()})
+    return pa.Table.from_pylist(rows, pa.schema([("block", pa.int32()), ("conv_id", pa.int64()), ("nth", pa.int32()), ("costs", pa.list_(pa.float64()))]))
 
 
 def _boundaries(edges: list) -> dict[tuple[int, int], tuple[int, int | None]]:
@@ -150,24 +148,24 @@ def format_chats(turns: DataFrame) -> DataFrame:
     count as empty. Joined in the order of `place`, the `rendered` parts of a conversation
     are its transcript. Rows without a conv_id are one conversation.
     """
-    rows = turns.select("conv_id", "turn", "role", "text", F.monotonically_increasing_id().alias("row"))
+    rows = turns.select(F.col("conv_id").cast("long").alias("conv_id"), F.col("turn").cast("long").alias("turn"), "role", "text", F.monotonically_increasing_id().alias("row"))
     order = ["conv_id", "turn", "role", "text", "row"]
     blocks = max(1, -(-rows.count() // _BLOCK_ROWS), int(turns.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     ranged = rows.repartitionByRange(blocks, *order).sortWithinPartitions(*order)
     placed = stored(ranged.select("conv_id", "turn", "role", "text", F.spark_partition_id().alias("block"), F.monotonically_increasing_id().alias("place")), "turns")
     # Two small rows from each block, whatever the number of turns.
-    edges = placed.select("conv_id", "role", "block", "place").groupBy("block").applyInPandas(_edges, "block int, conv_id long, nth int, costs array<double>")
+    edges = placed.select("conv_id", "role", "block", "place").groupBy("block").applyInArrow(_edges, "block int, conv_id long, nth int, costs array<double>")
     cut = _boundaries(edges.collect())
 
-    def render(block: pd.DataFrame) -> pd.DataFrame:
-        block = block.sort_values("place")
-        number, out = int(block["block"].iloc[0]), []
+    def render(block: pa.Table) -> pa.Table:
+        block = block.sort_by("place")
+        number, out = block["block"][0].as_py(), []
         for nth, (_, chat) in enumerate(_chats(block)):
             before, after = cut.get((number, nth), (0, None))
             state = STATES[before]
-            steps = repair(_known(chat["role"]), before, after)
-            for i, (text, (role, action, inserted, cost)) in enumerate(zip(chat["text"], steps)):
-                text = text if isinstance(text, str) else ""
+            steps = repair(_known(chat), before, after)
+            for i, (text, (role, action, inserted, cost)) in enumerate(zip(chat["text"].to_pylist(), steps)):
+                text = text or ""
                 closed = "<|im_end|>\n"
                 front = f"\n\n{text}" if action == "merge" else (closed if state else "") + "".join(_message(r) + closed for r in inserted) + _message(role, text)
                 if after is None and i == len(steps) - 1:
@@ -175,10 +173,11 @@ def format_chats(turns: DataFrame) -> DataFrame:
                     cost += INSERT * len(_ENDING[role])
                 out.append((role, action, inserted, cost, front))
                 state = role
-        made = pd.DataFrame(out, columns=["new_role", "action", "inserted", "cost", "rendered"], index=block.index)
-        return pd.concat([block[["conv_id", "turn", "place", "role"]].astype({"conv_id": "Int64", "turn": "Int64"}), made], axis=1)
+        kinds = {"new_role": pa.string(), "action": pa.string(), "inserted": pa.list_(pa.string()), "cost": pa.int32(), "rendered": pa.string()}
+        made = {name: pa.array(values, kind) for (name, kind), values in zip(kinds.items(), zip(*out))}
+        return pa.table({name: block[name] for name in ("conv_id", "turn", "place", "role")} | made)
 
-    return placed.groupBy("block").applyInPandas(render, TURNS)
+    return placed.groupBy("block").applyInArrow(render, TURNS)
 
 
 def format_conversations(spark: SparkSession, folder: str) -> DataFrame:

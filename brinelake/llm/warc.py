@@ -150,7 +150,7 @@ def write_archives(pages: DataFrame, folder: str, least_revisit_bytes: int = 0)
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, root = FileSystem.from_uri(folder)
         files.create_dir(root, recursive=True)
-        stream, name, written, count = None, "", 0, 0
+        stream, name, number, written, count = None, "", 0, 0, 0
         attempt = TaskContext.get().taskAttemptId()
         try:
             for batch in batches:
@@ -158,7 +158,7 @@ def write_archives(pages: DataFrame, folder: str, least_revisit_bytes: int = 0)
                     if stream is None:
                         samples = [p.as_py()[:_SAMPLE_BYTES] for p in batch.column("payload")[:_SAMPLES]]
                         known = _dictionary(samples)
-                        name, written, count = f"pages-{attempt}-{page_id}.warc.zst", 0, 0
+                        name, number, written, count = f"pages-{attempt}-{number}.warc.zst", number + 1, 0, 0
                         stream = files.open_output_stream(f"{root}/{name}", compression=None)
                         if known:
                             stream.write(struct.pack("<II", DICTIONARY_FRAME, len(known)) + known.as_bytes())

@@ -63,3 +63,10 @@ def test_odd_rows(spark):
     rows = [(None, 1, "user", "a", ""), (None, None, None, None, ""), (7, 1, "user", "b", ""), (7, 1, "user", "b", "")]
     assert chat.format_chats(spark.createDataFrame(rows, SCHEMA)).count() == 4
     assert chat.format_chats(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_large_ids_stay_apart_beside_missing_ones(spark):
+    ids = [(1 << 53) + 1, 1 << 53, None]
+    rows = [(i, t, "user", "a", "") for i in ids for t in ids]
+    found = chat.format_chats(spark.createDataFrame(rows, SCHEMA).coalesce(1)).collect()
+    assert {(r["conv_id"], r["turn"]) for r in found} == {(i, t) for i in ids for t in ids}

@@ -6,6 +6,7 @@ from base64 import b32encode
 import pytest
 import zstandard
 
+from brinelake.llm import warc
 from brinelake.llm.warc import DICTIONARY_FRAME, InvalidRecord, parse_record, read_archives, records, write_archives
 
 PAGES = [(1, "http://a/é", "<p>one</p>" * 50), (2, None, "<p>one</p>" * 50), (3, "http://c", None), (4, "http://d", ""), (5, "http://e\r\nX: y", "<p>ñ</p>"), (None, "http://f", "<p>one</p>" * 50), (6, "", "x" * 300_000)]
@@ -31,6 +32,14 @@ def test_small_payloads_are_never_revisits(spark, tmp_path):
     assert {r["record_type"] for r in got} == {"response"} and {r["payload"] for r in got} == {None}
 
 
+def test_archives_of_a_task_keep_all_pages(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(warc, "ARCHIVE_BYTES", 1)  # an archive for each page
+    rows = [(i, "http://a", f"<p>{n}</p>") for n, i in enumerate([None, None, 3, 3, 3])]
+    archives = write_archives(spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1), str(tmp_path))
+    assert archives.select("archive").distinct().count() == 5
+    assert {r["payload"] for r in read_archives(archives).collect()} == {html.encode() for *_, html in rows}
+
+
 def test_no_pages(spark, tmp_path):
     assert read_archives(write_archives(spark.createDataFrame([], "page_id long, url string, html string"), str(tmp_path))).count() == 0
 

@@ -19,12 +19,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brinelake.llm.words import slices, split_words
+from brinelake.llm.words import return_memory, slices, split_words
 from brinelake.sources.inputs import read_input
 
 FEATURES = 1 << 15
 UNKNOWN = "und"
 _PARTS = 16
+_SLICE = 1 << 20
 
 
 class LanguageModel(NamedTuple):
@@ -59,7 +60,7 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     counts: dict[str, np.ndarray] = {}
     for batch in batches:
         done = 0
-        for texts in slices(batch.column("text")):
+        for texts in slices(batch.column("text"), _SLICE):
             words = split_words(texts)
             feature, word = _features(words.distinct)
             languages = batch.column("lang").slice(done, len(texts)).dictionary_encode()
@@ -69,6 +70,7 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                 often = np.bincount(words.codes[language == i], minlength=len(words.distinct))
                 seen = np.bincount(feature, often[word], FEATURES)
                 counts[name] = counts.get(name, 0) + seen
+    return_memory()
     yield pa.RecordBatch.from_pydict(
         {"lang": pa.array(counts, pa.string()), "counts": pa.array([c.tobytes() for c in counts.values()], pa.binary())}
     )
@@ -126,7 +128,9 @@ def language(text: Column, model: LanguageModel, spark: SparkSession) -> Column:
 
     @F.arrow_udf("struct<lang: string, score: double>")
     def predict(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([scored(part) for part in slices(texts)] or [scored(texts)])
+        found = pa.concat_arrays([scored(part) for part in slices(texts, _SLICE)] or [scored(texts)])
+        return_memory()
+        return found
 
     return predict(text)
 

@@ -26,13 +26,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brinelake.llm.tokens import word_tokenizer
-from brinelake.llm.words import slices
+from brinelake.llm.words import return_memory, slices
 from brinelake.sources.inputs import read_input
 
 TIERS = (512, 1024, 2048, 4096)
 #: Tokens of a step group: a whole number of sequences of any size.
 STEP_TOKENS = 8 * TIERS[-1]
 _WAITING = 4096
+_SLICE = 1 << 20
 PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary, sequence_id long, offset long, sequence_size int, step_group long"
 
 _PIECES = pa.schema([(name, {"long": pa.int64(), "int": pa.int32(), "binary": pa.binary()}[kind]) for name, kind in map(str.split, PIECES.split(", "))])
@@ -141,13 +142,14 @@ def pack(documents: DataFrame, tokenizer: str, end: int) -> DataFrame:
         packer = Packer(TaskContext.get().partitionId() << 40)
         for batch in batches:
             done = 0
-            for texts in slices(batch.column("text")):
+            for texts in slices(batch.column("text"), _SLICE):
                 ids, starts = words.encode(texts, end)
                 names = batch.column("doc_id").slice(done, len(texts)).to_pylist()
                 done += len(texts)
                 full = [row for name, a, b in zip(names, starts, starts[1:]) for row in packer.add(Piece(int(b - a), name, 0, int(b - a), ids[a:b]))]
                 yield from _told(chain(full, packer.pack(_WAITING)))
         yield from _told(packer.finish())
+        return_memory()
 
     return documents.select("doc_id", "text").mapInArrow(packed, PIECES)
 

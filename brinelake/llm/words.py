@@ -49,3 +49,8 @@ def slices(texts: pa.Array, size: int = 4 << 20) -> Iterator[pa.Array]:
         stop = max(start + 1, int(np.searchsorted(ends, before + size, "right")))
         yield texts.slice(start, stop - start)
         start = stop
+
+
+def return_memory() -> None:
+    """Give memory that Arrow keeps for later back to the system, as idle Python workers hold on to theirs."""
+    pa.default_memory_pool().release_unused()

@@ -1,13 +1,18 @@
 """A lakehouse: one catalog schema whose tables live under one root folder.
 
-Tables are external Parquet tables at explicit paths. Stream-fed tables keep
-their checkpoint inside their own folder, so a sink and its progress are
-always replaced together: a full refresh moves the table to a new folder
-(a new generation) instead of deleting files in place.
+Tables are external Parquet tables at explicit paths. An overwrite goes to a new
+folder, and the catalog's table is pointed there once all rows are written, so a
+write that fails leaves the old rows readable. Stream-fed tables keep their
+checkpoint inside their own folder, so a sink and its progress are always
+replaced together: a full refresh moves the table to a new folder (a new
+generation) instead of deleting files in place.
 """
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,6 +23,9 @@ from brinelake.schemas import MERGE_ON_READ_PROPERTIES
 # per-record cleaning of it): each version is the prefix of rows up to its stamp.
 STREAM_FED = frozenset({"bronze_stream", "silver_stream"})
 
+# A stream-fed table has a folder for each micro-batch, so files are looked up at any depth.
+NESTED = {"recursiveFileLookup": "true"}
+
 
 class Lakehouse:
     """Named tables in `schema`, stored under `root`."""
@@ -35,6 +43,9 @@ class Lakehouse:
         self._generation: dict[str, int] = {}
         self.snapshot_id: int | None = None
         self._schemas: dict[str, T.StructType] = {}
+        self._current: dict[str, str] = {}
+        # Files under a root that was there before are not this object's to delete.
+        self._owns_root = not self.folder_exists(self.root)
 
     # Catalog -----------------------------------------------------------------
 
@@ -59,20 +70,54 @@ class Lakehouse:
         """Whether the table exists; a missing name is not an error."""
         return self.spark.catalog.tableExists(f"{self.schema}.{name}")
 
-    def _folder_exists(self, path: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+    def _storage(self, path: str):
+        """The Hadoop file system of a path, and the path as it takes it."""
+        hadoop_path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        return hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+    def folder_exists(self, path: str) -> bool:
+        """Whether a path exists in the lakehouse's storage."""
+        fs, hadoop_path = self._storage(path)
         return fs.exists(hadoop_path)
 
+    def _folders(self, path: str) -> list[str]:
+        """Names of the folders right under a path; none if it does not exist."""
+        fs, hadoop_path = self._storage(path)
+        return [s.getPath().getName() for s in fs.listStatus(hadoop_path) if s.isDirectory()] if fs.exists(hadoop_path) else []
+
+    def holds_files(self, name: str) -> bool:
+        """Whether anything has been written to the table's folder."""
+        return self.folder_exists(self.location(name))
+
+    def remove(self, folders: Iterable[str]) -> list[str]:
+        """Delete folders of this lakehouse that nothing reads any more.
+
+        Only if this object has made the lakehouse; else nothing is deleted. Returns the
+        folders that are left, for their owner to delete.
+        """
+        left = []
+        for folder in folders:
+            if self._owns_root and folder.startswith(f"{self.root}/"):
+                fs, hadoop_path = self._storage(folder)
+                fs.delete(hadoop_path, True)
+            else:
+                left.append(folder)
+        return left
+
+    def replaced_folders(self, name: str) -> list[str]:
+        """The folders of a table that are no longer read, now that this object has written it anew."""
+        current = self._current.get(name) or self.base_location(name)
+        root = self.table_root(name)
+        return [f"{root}/{folder}" for folder in self._folders(root) if f"{root}/{folder}" != current]
+
     def read(self, name: str) -> DataFrame:
         """Scan a table by name."""
         if not self.use_catalog:
             schema = self._schemas.get(name)
-            if schema is not None and not self._folder_exists(self.location(name)):
+            if schema is not None and not self.folder_exists(self.location(name)):
                 return self.spark.createDataFrame([], schema)
             reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-            return reader.format(self.table_format).load(self.location(name))
+            return reader.options(**NESTED).format(self.table_format).load(self.location(name))
         return self.spark.table(self.qualified(name))
 
     def sql(self, text: str) -> DataFrame:
@@ -101,18 +146,8 @@ class Lakehouse:
         return self._generation[name]
 
     def _stored_generations(self, name: str) -> list[int]:
-        root = self.table_root(name)
-        if not self._folder_exists(root):
-            return []
-        jvm = self.spark.sparkContext._jvm
-        root_path = jvm.org.apache.hadoop.fs.Path(root)
-        fs = root_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        found = []
-        for status in fs.listStatus(root_path):
-            folder = status.getPath().getName()
-            if status.isDirectory() and folder.startswith("generation="):
-                found.append(int(folder.split("=", 1)[1]))
-        return found
+        folders = self._folders(self.table_root(name))
+        return [int(f.split("=", 1)[1]) for f in folders if f.startswith("generation=")]
 
     def table_root(self, name: str) -> str:
         """The folder holding every generation and version of a table."""
@@ -137,23 +172,29 @@ class Lakehouse:
         """The stream progress that belongs to the table's current folder."""
         return f"{self.base_location(name)}/_checkpoint"
 
+    def _point(self, name: str, path: str, schema: T.StructType) -> None:
+        """Let the catalog's table read `path`; in a single step, unless its columns change."""
+        columns = lambda fields: [(f.name, f.dataType) for f in fields]
+        if self.exists(name) and columns(self.spark.table(self.qualified(name)).schema) == columns(schema):
+            quoted = path.replace("'", "\\'")
+            self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET LOCATION '{quoted}'")
+        else:
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
+            self.spark.catalog.createTable(f"{self.schema}.{name}", path=path, source=self.table_format, schema=schema, **NESTED)
+        self._current[name] = path
+        self.set_properties(name, MERGE_ON_READ_PROPERTIES)
+        self.refresh(name)
+
     def publish(self, names: list[str]) -> None:
         """Point catalog tables at the current folders (after folder-only writes)."""
         for name in names:
-            self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
-            self.spark.catalog.createTable(
-                f"{self.schema}.{name}", path=self.location(name), source=self.table_format, schema=self._schemas[name]
-            )
-            self.set_properties(name, MERGE_ON_READ_PROPERTIES)
+            self._point(name, self.location(name), self._schemas[name])
 
     def new_generation(self, name: str) -> None:
-        """Move a table to a new, empty folder with fresh stream progress.
+        """Let the next write go to a new, empty folder with fresh stream progress.
 
-        The catalog entry is dropped (the files of an external table stay) and
-        will be recreated at the new folder by the next write.
+        Until then the catalog's table keeps its rows.
         """
-        if self.use_catalog:
-            self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
         self._generation[name] = self.generation(name) + 1
 
     def follow(self, name: str, source: str) -> None:
@@ -161,17 +202,24 @@ class Lakehouse:
 
         They differ after a full refresh that stopped between the two.
         """
-        wanted = self.generation(source)
-        if self.generation(name) != wanted:
-            if self.use_catalog:
-                self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
-            self._generation[name] = wanted
-
-    def latest(self, name: str, column: str, schema: T.StructType):
-        """The greatest value of a column among the rows stored so far; None without any."""
-        if not self._folder_exists(self.location(name)):
-            return None
-        return self.spark.read.schema(schema).format(self.table_format).load(self.location(name)).agg(F.max(column)).first()[0]
+        self._generation[name] = self.generation(source)
+
+    def rewrite_stream(self, name: str, rows: DataFrame) -> None:
+        """Replace the rows of a stream-fed table and keep its progress.
+
+        The rows and a copy of the checkpoint make a new generation, which appears once both
+        are complete. So the next run lands what has arrived since, and nothing twice.
+        """
+        draft = f"{self.table_root(name)}/draft-{uuid.uuid4().hex[:12]}"
+        rows.write.format(self.table_format).save(f"{draft}/rewritten")
+        fs, checkpoint = self._storage(self.checkpoint_location(name))
+        if fs.exists(checkpoint):
+            _, copy = self._storage(f"{draft}/_checkpoint")
+            configuration = self.spark.sparkContext._jsc.hadoopConfiguration()
+            self.spark.sparkContext._jvm.org.apache.hadoop.fs.FileUtil.copy(fs, checkpoint, fs, copy, False, configuration)
+        self.new_generation(name)
+        fs.rename(self._storage(draft)[1], self._storage(self.base_location(name))[1])
+        self.register(name, rows.schema)
 
     # Writes ------------------------------------------------------------------
 
@@ -181,39 +229,26 @@ class Lakehouse:
             self._schemas[name] = df.schema
             df.write.format(self.table_format).mode("overwrite").save(self.location(name))
             return
-        (
-            df.write.format(self.table_format)
-            .mode("overwrite")
-            .option("path", self.location(name))
-            .saveAsTable(self.qualified(name))
-        )
-        self.set_properties(name, MERGE_ON_READ_PROPERTIES)
+        folder = f"{self.table_root(name)}/write-{uuid.uuid4().hex[:12]}"
+        df.write.format(self.table_format).save(folder)
+        self._point(name, folder, df.schema)
 
     def append(self, name: str, df: DataFrame) -> None:
         """Append `df` to a table, creating it if absent; earlier rows stay."""
         if not self.use_catalog:
             self._schemas[name] = df.schema
             df.write.format(self.table_format).mode("append").save(self.location(name))
-            return
-        (
-            df.write.format(self.table_format)
-            .mode("append")
-            .option("path", self.location(name))
-            .saveAsTable(self.qualified(name))
-        )
-        self.set_properties(name, MERGE_ON_READ_PROPERTIES)
+        elif self.exists(name):
+            df.write.format(self.table_format).mode("append").saveAsTable(self.qualified(name))
+        else:
+            self.overwrite(name, df)
 
     def register(self, name: str, schema: T.StructType) -> None:
-        """Create an external table over the table's folder if it is not yet in the catalog."""
+        """Let the table read the folder that streams write to."""
         if not self.use_catalog:
             self._schemas[name] = schema
             return
-        if not self.exists(name):
-            self.spark.catalog.createTable(
-                f"{self.schema}.{name}", path=self.location(name), source=self.table_format, schema=schema
-            )
-        self.set_properties(name, MERGE_ON_READ_PROPERTIES)
-        self.refresh(name)
+        self._point(name, self.location(name), schema)
 
     def set_properties(self, name: str, properties: dict[str, str]) -> None:
         """Set table properties (write modes for row-level changes, among others)."""

@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 from brinelake.operators.marts import channel_category, daily_category
 from brinelake.operators.silver import assert_strict, silver_batch, silver_stream
 from brinelake.operators.unify import unify
+from brinelake.plans.erased import erased_customers, messages_without, sales_without
 from brinelake.plans.lakehouse import Lakehouse
 from brinelake.schemas import BRONZE_STREAM_SCHEMA, SALES_TOPIC, SILVER_SCHEMA, TABLE_ORDER
 from brinelake.sources.csv_drop import bronze_batch, bronze_from_fields
-from brinelake.streaming.landing import land_records
+from brinelake.streaming.landing import append_rows, land_records, landed_stream
 
 # A factory for the streaming DataFrame of topic records (Kafka or a recorded topic).
 TopicStream = Callable[[], DataFrame]
@@ -37,12 +38,14 @@ def now_utc() -> dt.datetime:
 def land_topic(lake: Lakehouse, topic: TopicStream | None, ingested_at: dt.datetime, topic_name: str = SALES_TOPIC) -> None:
     """Land unseen topic records into bronze_stream and make them visible to readers."""
     if topic is not None:
+        erased = erased_customers(lake)
         land_records(
             topic(),
             lake.location("bronze_stream"),
             lake.checkpoint_location("bronze_stream"),
             ingested_at=ingested_at,
             topic=topic_name,
+            select=None if erased is None else lambda rows: messages_without(rows, erased),
         )
     lake.register("bronze_stream", BRONZE_STREAM_SCHEMA)
 
@@ -50,16 +53,14 @@ def land_topic(lake: Lakehouse, topic: TopicStream | None, ingested_at: dt.datet
 def clean_new_records(lake: Lakehouse) -> None:
     """Append to silver_stream what bronze_stream holds beyond it.
 
-    That is every record landed after the newest cleaned one, whichever run landed
-    it, so records of a run that stopped after landing are not lost. The result
-    equals a rebuild, but the work grows with the new records.
+    A stream reads the files that bronze_stream has gained, whichever run landed them and
+    whatever the clock said. The result equals a rebuild, but the work grows with the new records.
     """
     lake.follow("silver_stream", "bronze_stream")
-    cleaned = lake.latest("silver_stream", "_ingested_at", SILVER_SCHEMA)
-    rows = lake.read("bronze_stream")
-    if cleaned is not None:
-        rows = rows.where(F.col("_ingested_at") > F.lit(cleaned.astimezone(dt.timezone.utc)))
-    lake.append("silver_stream", silver_stream(rows))
+    if lake.holds_files("bronze_stream"):
+        landed = landed_stream(lake.spark, lake.location("bronze_stream"))
+        append_rows(silver_stream(landed), lake.location("silver_stream"), lake.checkpoint_location("silver_stream"))
+    lake.register("silver_stream", SILVER_SCHEMA)
 
 
 def refresh_steps(
@@ -82,10 +83,17 @@ def refresh_steps(
         for name in TABLE_ORDER:
             lake.new_generation(name)
     bronze = bronze_batch if "line" in files.columns else bronze_from_fields
-    lake.overwrite("bronze_batch", bronze(files, ingested_at))
+    erased = erased_customers(lake)
+    lines = bronze(files, ingested_at)
+    lake.overwrite("bronze_batch", lines if erased is None else sales_without(lines, erased))
     yield "bronze_batch"
     land_topic(lake, topic, ingested_at, topic_name)
     yield "bronze_stream"
+    yield from build_steps(lake, strict, incremental)
+
+
+def build_steps(lake: Lakehouse, strict: bool = False, incremental: bool = False) -> Iterator[str]:
+    """Make the silver and gold tables from the bronze ones, table by table."""
     bronze_b, bronze_s = lake.read("bronze_batch"), lake.read("bronze_stream")
     if strict:
         assert_strict(bronze_b, bronze_s)

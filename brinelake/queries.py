@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from brinelake.operators import audit, marts, serving, silver, unify
 from brinelake.plans import refresh as refresh_plan
 from brinelake.plans import upsert
+from brinelake.plans.erasure import erase_customers
 from brinelake.plans.lakehouse import Lakehouse
 from brinelake.schemas import SILVER_COLUMNS, TABLE_ORDER
 from brinelake.sources.csv_drop import bronze_batch
@@ -376,6 +377,19 @@ def union_by_name(spark: SparkSession, folder: str) -> DataFrame:
     return unify.union_feeds(lake.read("silver_batch"), stream.select(*rotated))
 
 
+# Erasure ------------------------------------------------------------------------------
+
+
+def customer_erasure(spark: SparkSession, folder: str) -> DataFrame:
+    """Erase the customers who asked for it from a refreshed lakehouse; each table's rows before and after."""
+    lake = refresh_into(spark, folder, new_lakehouse(spark, "erasure"))
+    # Seven numbers, taken before the tables change.
+    before = refresh_plan.table_counts(lake).select("table_name", F.col("rows").alias("rows_before")).collect()
+    erase_customers(lake, read_input(spark, folder, "erasure_requests").select("customer_id"))
+    after = refresh_plan.table_counts(lake).select("table_name", F.col("rows").alias("rows_after"))
+    return spark.createDataFrame(before, "table_name string, rows_before bigint").join(after, "table_name")
+
+
 # Tables and catalog -------------------------------------------------------------------
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -48,30 +49,43 @@ def land_records(
     checkpoint: str,
     ingested_at: dt.datetime | None = None,
     topic: str = SALES_TOPIC,
+    select: Callable[[DataFrame], DataFrame] | None = None,
 ) -> None:
     """Append the records not landed before to the bronze sink, then stop.
 
     `records` is a streaming DataFrame with Kafka's columns. The run processes
     whatever is available when it starts (availableNow) in one or more
     micro-batches and stops once the backlog is drained. Progress lives in
-    `checkpoint`, and the file sink commits each micro-batch exactly once, so
-    after any sequence of runs, stops and restarts every record is landed once.
+    `checkpoint`, and each micro-batch has a folder of its own, which is replaced if the batch is
+    retried. So after any sequence of runs, stops and restarts every record is landed once.
+    `select`, when given, takes a micro-batch's bronze rows and returns those to land.
     """
+
+    def write(rows: DataFrame, batch_id: int) -> None:
+        (select(rows) if select else rows).write.mode("overwrite").parquet(f"{sink}/batch-{batch_id:08d}")
+
     rows = bronze_stream_rows(sales_records(records, topic), ingested_at)
-    writer = (
-        rows.writeStream.format("parquet")
-        .outputMode("append")
-        .option("path", sink)
+    query = (
+        rows.writeStream.foreachBatch(write)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
+        .start()
     )
-    query = writer.start()
     query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
 
 
 def landed_rows(spark: SparkSession, sink: str) -> DataFrame:
-    """The committed rows of a bronze sink (files of failed batches are ignored)."""
-    return spark.read.schema(BRONZE_STREAM_SCHEMA).parquet(sink)
+    """The rows of a bronze sink."""
+    return spark.read.schema(BRONZE_STREAM_SCHEMA).option("recursiveFileLookup", "true").parquet(sink)
+
+
+def landed_stream(spark: SparkSession, sink: str) -> DataFrame:
+    """Stream the rows of a bronze sink; files that it gains later are read by the next run."""
+    reader = spark.readStream.schema(BRONZE_STREAM_SCHEMA).option("recursiveFileLookup", "true")
+    return reader.option("maxFileAge", NEVER).parquet(sink)
+
 
+def append_rows(rows: DataFrame, sink: str, checkpoint: str) -> None:
+    """Append the rows of a stream not read before to a Parquet sink, then stop."""
+    writer = rows.writeStream.format("parquet").outputMode("append").option("path", sink)
+    writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()

@@ -6,18 +6,21 @@ partition-pruned scan. The stream-fed bronze table only grows; its version
 at a commit is the prefix of rows landed up to that commit, identified by the
 ingestion stamp the landing run wrote. The log records, per table and
 version: snapshot id, commit time, generation and ingestion stamp. Data is
-written first and the log row last, so a version is visible only once whole.
+written first and the log row last, so a version is visible only once whole. The versions that
+one refresh commits appear together: readers who take the newest ones (`current`) see all
+tables as one complete refresh left them.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from brinelake.plans.lakehouse import STREAM_FED, Lakehouse
+from brinelake.schemas import BRONZE_STREAM_SCHEMA, SILVER_SCHEMA
 
 LOG_SCHEMA = T.StructType(
     [
@@ -40,10 +43,16 @@ class History:
     def __init__(self, lake: Lakehouse):
         self.lake = lake
         self.spark: SparkSession = lake.spark
-        self.log_path = f"{lake.root}/_log"
         self._last_commit: dt.datetime | None = None
         self._pending: list[tuple] = []
 
+    @property
+    def log_path(self) -> str:
+        """The newest complete log; an expiry writes a new one."""
+        root = f"{self.lake.root}/_log"
+        numbers = [int(f.split("-")[1]) for f in self.lake.folders(root) if self.lake.folder_exists(f"{root}/{f}/_SUCCESS")]
+        return f"{root}/log-{max(numbers, default=0):06d}"
+
     def commit(self, tables: list[str], snapshot_id: int, stamp: dt.datetime) -> None:
         """Record one version of each table; call after the data is written.
 
@@ -51,6 +60,9 @@ class History:
         long replay pays for one log write instead of one per run.
         """
         committed_at = dt.datetime.now(dt.timezone.utc)
+        if self._last_commit is None and self.lake.folder_exists(self.log_path):
+            last = self.log().agg(F.unix_micros(F.max("committed_at"))).first()[0]
+            self._last_commit = dt.datetime.fromtimestamp((last or 0) / 1e6, dt.timezone.utc)
         if self._last_commit is not None and committed_at <= self._last_commit:
             committed_at = self._last_commit + dt.timedelta(microseconds=1)
         self._last_commit = committed_at
@@ -68,6 +80,14 @@ class History:
         self.flush()
         return self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
 
+    def newest(self) -> dict[str, Row]:
+        """The log entries of the refresh that was committed last, by table; none before the first commit."""
+        if not self._pending and not self.lake.folder_exists(self.log_path):
+            return {}
+        log = self.log()
+        last = log.agg(F.max("committed_at").alias("committed_at"))
+        return {r.table_name: r for r in log.join(last, "committed_at").collect()}
+
     def versions(self, table: str) -> DataFrame:
         """A table's versions in commit order: version (from 0), snapshot_id, committed_at."""
         # The log holds one row per commit of the table, so one window over it is small.
@@ -97,7 +117,16 @@ class History:
 
     def read_as_of(self, table: str, snapshot_id: int, schema: T.StructType) -> DataFrame:
         """The table as committed at `snapshot_id`."""
-        entry = self._entry(table, snapshot_id)
+        return self._committed(self._entry(table, snapshot_id), schema)
+
+    def current(self, entry: Row) -> DataFrame:
+        """The rows of a version that `newest` has named."""
+        schemas = {"bronze_stream": BRONZE_STREAM_SCHEMA, "silver_stream": SILVER_SCHEMA}
+        folder = f"{self.lake.table_root(entry.table_name)}/generation={entry.generation}/snapshot_id={entry.snapshot_id}"
+        return self._committed(entry, schemas.get(entry.table_name) or self.spark.read.parquet(folder).schema)
+
+    def _committed(self, entry: Row, schema: T.StructType) -> DataFrame:
+        table = entry.table_name
         if table in STREAM_FED:
             rows = self._all_rows(table, _with_generation(schema))
             return rows.where(
@@ -106,9 +135,38 @@ class History:
         full = T.StructType(schema.fields + [T.StructField("generation", T.IntegerType()), T.StructField("snapshot_id", T.LongType())])
         rows = self._all_rows(table, full)
         return rows.where(
-            (F.col("generation") == entry.generation) & (F.col("snapshot_id") == snapshot_id)
+            (F.col("generation") == entry.generation) & (F.col("snapshot_id") == entry.snapshot_id)
         ).select(*schema.fieldNames())
 
+    def expire(self, keep: int = 10) -> list[str]:
+        """Keep each table's `keep` latest versions, by stamp and then snapshot id, and remove the older ones.
+
+        They leave the log first, so no reader finds a version without files. Then the files
+        go that no kept version needs: the folders of rewritten tables' versions, and the
+        generations of stream-fed tables that all kept versions have left. Within a generation
+        a stream-fed table only grows, so its latest version needs all files. Files are deleted if
+        this lakehouse object has made the lakehouse. Otherwise their folders are returned, for their owner to delete.
+        """
+        # One row for each version, so a table's window is small.
+        latest = Window.partitionBy("table_name").orderBy(F.desc("stamp"), F.desc("snapshot_id"))
+        ranked = self.log().withColumn("place", F.row_number().over(latest))
+        entries = ranked.select("table_name", "generation", "snapshot_id", (F.col("place") <= keep).alias("kept")).collect()
+        if all(e.kept for e in entries):
+            return []
+        old = self.log_path
+        number = int(old.rsplit("-", 1)[1]) + 1
+        ranked.where(F.col("place") <= keep).select(*LOG_SCHEMA.fieldNames()).coalesce(1).write.parquet(f"{self.lake.root}/_log/log-{number:06d}")
+        generations = {(e.table_name, e.generation) for e in entries if e.kept}
+        versions = {(e.table_name, e.generation, e.snapshot_id) for e in entries if e.kept}
+        unused = {old}
+        for e in entries:
+            generation = f"{self.lake.table_root(e.table_name)}/generation={e.generation}"
+            if (e.table_name, e.generation) not in generations:
+                unused.add(generation)
+            elif e.table_name not in STREAM_FED and (e.table_name, e.generation, e.snapshot_id) not in versions:
+                unused.add(f"{generation}/snapshot_id={e.snapshot_id}")
+        return self.lake.remove(sorted(unused))
+
     def row_counts(self, table: str, schema: T.StructType) -> DataFrame:
         """Row count of every version: version, snapshot_id, rows (0 for empty versions)."""
         versions = self.versions(table)

@@ -80,7 +80,7 @@ class Lakehouse:
         fs, hadoop_path = self._storage(path)
         return fs.exists(hadoop_path)
 
-    def _folders(self, path: str) -> list[str]:
+    def folders(self, path: str) -> list[str]:
         """Names of the folders right under a path; none if it does not exist."""
         fs, hadoop_path = self._storage(path)
         return [s.getPath().getName() for s in fs.listStatus(hadoop_path) if s.isDirectory()] if fs.exists(hadoop_path) else []
@@ -108,7 +108,7 @@ class Lakehouse:
         """The folders of a table that are no longer read, now that this object has written it anew."""
         current = self._current.get(name) or self.base_location(name)
         root = self.table_root(name)
-        return [f"{root}/{folder}" for folder in self._folders(root) if f"{root}/{folder}" != current]
+        return [f"{root}/{folder}" for folder in self.folders(root) if f"{root}/{folder}" != current]
 
     def read(self, name: str) -> DataFrame:
         """Scan a table by name."""
@@ -146,7 +146,7 @@ class Lakehouse:
         return self._generation[name]
 
     def _stored_generations(self, name: str) -> list[int]:
-        folders = self._folders(self.table_root(name))
+        folders = self.folders(self.table_root(name))
         return [int(f.split("=", 1)[1]) for f in folders if f.startswith("generation=")]
 
     def table_root(self, name: str) -> str:

@@ -10,6 +10,7 @@ commits one version of every table.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -89,6 +90,42 @@ def run_attempts(
     return lines.sparkSession.createDataFrame(counts, "attempt_id long, table_name string, rows long")
 
 
+def publish_attempts(
+    open_lake: Callable[[], Lakehouse],
+    attempts: DataFrame,
+    lines: DataFrame,
+    topic: TopicStream,
+    before_run: Callable[[Row], None] | None = None,
+) -> DataFrame:
+    """As `run_attempts`, but readers see a refresh only once it is complete, and then all of it.
+
+    Every attempt writes versions of its own, and a completed one commits them together.
+    Returns attempt_id, table_name, published_attempt_id and rows: what readers find in each
+    table after each attempt. Both are null before the first completed one.
+    """
+    found = []
+    for attempt in attempts.select("attempt_id", "started_at", "mode", "stopped_after").orderBy("started_at", "attempt_id").collect():
+        if before_run is not None:
+            before_run(attempt)
+        lake = open_lake()
+        lake.snapshot_id = int(attempt.attempt_id)
+        visible = lines.where(F.col("landed_at") < F.lit(attempt.started_at))
+        full = attempt.mode == FULL_REFRESH
+        for name in refresh_steps(lake, visible, topic, attempt.started_at, full=full, incremental=True):
+            if name == attempt.stopped_after:
+                break
+        else:
+            history = History(lake)
+            history.commit(TABLE_ORDER, attempt.attempt_id, attempt.started_at)
+            history.flush()
+        readers = History(open_lake())
+        published = readers.newest()
+        counts = [readers.current(e).agg(F.lit(name).alias("table_name"), F.count("*").alias("rows")) for name, e in published.items()]
+        rows = dict(reduce(DataFrame.unionByName, counts).collect()) if counts else {}
+        found += [(attempt.attempt_id, t, published[t].snapshot_id if published else None, rows.get(t)) for t in TABLE_ORDER]
+    return lines.sparkSession.createDataFrame(found, "attempt_id long, table_name string, published_attempt_id long, rows long")
+
+
 def table_schema(lake: Lakehouse, name: str):
     if name == "bronze_stream":
         return BRONZE_STREAM_SCHEMA

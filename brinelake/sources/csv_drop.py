@@ -28,6 +28,7 @@ _TEXT_SCHEMA = ", ".join(f"{name} string" for name in SALE_FIELDS)
 _CSV_OPTIONS = {
     "sep": ",",
     "quote": '"',
+    "escape": '"',  # a doubled quote stands for one; a backslash is a character like any other
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "nullValue": "",
@@ -95,6 +96,8 @@ def read_drop_files(spark: SparkSession, folder: str) -> DataFrame:
     rows = (
         spark.read.schema(_TEXT_SCHEMA)
         .option("header", "true")
+        .option("enforceSchema", "false")  # a header in another order stops the job
+        .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
         .option("recursiveFileLookup", "true")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from brinelake.functions.payload import decode_utf8
@@ -54,3 +54,27 @@ def bronze_stream_rows(records: DataFrame, ingested_at: dt.datetime | None = Non
         stamp.alias("_ingested_at"),
         F.lit(STREAM_SOURCE).alias("_source"),
     )
+
+
+def missing_offsets(landed: DataFrame, bounds: DataFrame, block: int = 1_000_000) -> DataFrame:
+    """The longest unbroken ranges of offsets that `landed` lacks: partition, first_offset, last_offset, missing.
+
+    `landed` has partition and offset; `bounds` has first_offset and last_offset of each partition to
+    look between. Gaps are sought in blocks of offsets and then between blocks, so a large partition is
+    spread over many tasks. Offsets outside the bounds don't count.
+    """
+    ends = bounds.select("partition", F.explode(F.array(F.col("first_offset") - 1, F.col("last_offset") + 1)).alias("offset"))
+    # Both ends count as landed, so that every gap lies between two landed offsets.
+    inside = landed.select("partition", "offset").join(bounds, "partition").where("offset between first_offset and last_offset")
+    known = inside.select("partition", "offset").unionByName(ends).withColumn("block", F.floor(F.col("offset") / block))
+    follower = F.lead("offset").over(Window.partitionBy("partition", "block").orderBy("offset"))
+    within = known.select("partition", F.col("offset").alias("before"), follower.alias("after"))
+    edges = known.groupBy("partition", "block").agg(F.min("offset").alias("least"), F.max("offset").alias("before"))
+    between = edges.select("partition", "before", F.lead("least").over(Window.partitionBy("partition").orderBy("block")).alias("after"))
+    gaps = within.unionByName(between).where("after > before + 1")
+    return gaps.select(
+        "partition",
+        (F.col("before") + 1).alias("first_offset"),
+        (F.col("after") - 1).alias("last_offset"),
+        (F.col("after") - F.col("before") - 1).alias("missing"),
+    )

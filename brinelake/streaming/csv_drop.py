@@ -25,6 +25,8 @@ def csv_drop_stream(spark: SparkSession, folder: str, files_per_batch: int | Non
         spark.readStream.format("csv")
         .schema(DROP_SCHEMA)
         .option("header", "true")
+        .option("enforceSchema", "false")  # a header in another order stops the job
+        .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
         .option("recursiveFileLookup", "true")

@@ -5,6 +5,7 @@ topic is cut into arrival files by broker time, as a producer would publish it.
 """
 
 import datetime as dt
+from collections import Counter
 from decimal import Decimal
 
 import pytest
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from brinelake import queries
 from brinelake.operators import marts, unify
-from brinelake.plans import refresh, schedule, upsert, versions
+from brinelake.plans import changes, refresh, schedule, upsert, versions
 from brinelake.schemas import SILVER_COLUMNS, SILVER_SCHEMA, TABLE_ORDER
 from brinelake.storage import new_folder
 from brinelake.streaming import continuous
@@ -145,6 +146,30 @@ def test_stream_progress_and_version_laws(spark, replayed):
     assert kinds.get("added", 0) + kinds.get("removed", 0) + 2 * kinds.get("changed", 0) == changed
 
 
+def test_change_feed_rebuilds_the_table(spark, replayed):
+    history, _ = replayed
+    for _ in range(2):  # the second time, all changes are stored already
+        changes.store_changes(history, "silver_unified", SILVER_SCHEMA, "sale_id")
+    feed = changes.read_changes(history, "silver_unified", SILVER_SCHEMA).orderBy("snapshot_id").collect()
+    table = {}
+    for r in feed:
+        assert r.change == ("changed" if r.sale_id in table else "added")
+        table[r.sale_id] = tuple(r)[2:]
+    last = history.read_as_of("silver_unified", 4, SILVER_SCHEMA)
+    assert as_multiset(table.values()) == as_multiset(business(last))
+    counts = Counter((r.snapshot_id, r.change) for r in feed)
+    for r in versions.version_diff(history, "silver_unified", SILVER_SCHEMA, "sale_id").collect():
+        assert (counts[r.run_id, "added"], counts[r.run_id, "changed"]) == (r.added, r.changed)
+
+
+def test_removed_rows_are_told(spark):
+    schema = "sale_id string, price double, stamp int"
+    before = spark.createDataFrame([("a", 1.0, 1), ("b", float("nan"), 1), (None, None, 1), ("d", 2.0, 1)], schema)
+    now = spark.createDataFrame([("b", float("nan"), 2), (None, None, 2), ("d", None, 2), ("e", 3.0, 2)], schema)
+    found = changes.changed_rows(before, now, "sale_id", ["stamp"]).collect()
+    assert {tuple(r) for r in found} == {("removed", "a", 1.0), ("changed", "d", None), ("added", "e", 3.0)}
+
+
 def test_upserts_equal_a_rebuild(spark, folder):
     # Every run merges; the last one starts after all input has arrived.
     runs = spark.createDataFrame(

@@ -48,20 +48,6 @@ SILVER_SCHEMA = T.StructType(
     ]
 )
 
-# The JSON body of one sale message: six text fields, a number and an integer.
-PAYLOAD_SCHEMA = T.StructType(
-    [
-        T.StructField("sale_id", T.StringType()),
-        T.StructField("sold_at", T.StringType()),
-        T.StructField("customer_id", T.StringType()),
-        T.StructField("product", T.StringType()),
-        T.StructField("category", T.StringType()),
-        T.StructField("price", T.DoubleType()),
-        T.StructField("quantity", T.IntegerType()),
-        T.StructField("channel", T.StringType()),
-    ]
-)
-
 # A topic record as a Kafka consumer sees it.
 TOPIC_RECORD_SCHEMA = T.StructType(
     [

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from brinelake import queries
 from brinelake.operators import marts, unify
-from brinelake.plans import changes, refresh, schedule, upsert, versions
+from brinelake.plans import changes, mart_upkeep, refresh, schedule, upsert, versions
 from brinelake.schemas import SILVER_COLUMNS, SILVER_SCHEMA, TABLE_ORDER
 from brinelake.storage import new_folder
 from brinelake.streaming import continuous
@@ -162,6 +162,18 @@ def test_change_feed_rebuilds_the_table(spark, replayed):
         assert (counts[r.run_id, "added"], counts[r.run_id, "changed"]) == (r.added, r.changed)
 
 
+def test_kept_marts_equal_rebuilt_ones(spark, replayed):
+    history, _ = replayed
+    mart_upkeep.keep_totals(history)
+    for mart in mart_upkeep.MARTS:
+        kept = mart_upkeep.kept_mart(history, mart)
+        schema = schedule.table_schema(history.lake, mart)
+        for run_id in (1, 2, 3, 4):
+            got = [tuple(r) for r in kept.where(F.col("snapshot_id") == run_id).drop("snapshot_id").collect()]
+            want = [tuple(r) for r in history.read_as_of(mart, run_id, schema).collect()]
+            assert want and as_multiset(got) == as_multiset(want), diff(got, want)
+
+
 def test_removed_rows_are_told(spark):
     schema = "sale_id string, price double, stamp int"
     before = spark.createDataFrame([("a", 1.0, 1), ("b", float("nan"), 1), (None, None, 1), ("d", 2.0, 1)], schema)

@@ -38,8 +38,8 @@ def _numeric(df: DataFrame, name: str) -> Column:
     return F.col(name).cast("double")
 
 
-def batch_fields(bronze_batch: DataFrame) -> DataFrame:
-    """Bronze batch rows as sale fields; also keeps the price text as read."""
+def batch_fields(bronze_batch: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Bronze batch rows as sale fields; also keeps the price text as read, and the columns named in `carry`."""
     price_text = F.col("price").cast("string")
     return bronze_batch.select(
         "sale_id",
@@ -52,6 +52,7 @@ def batch_fields(bronze_batch: DataFrame) -> DataFrame:
         "channel",
         *_LINEAGE,
         price_text.alias("price_text"),
+        *carry,
     )
 
 

@@ -23,7 +23,7 @@ bronze_batch_text AS (
     FROM csv_fields
 ),
 batch_sales AS (
-    SELECT file_name, sale_id, sold_at AS sold_at_text, customer_id, product, category, channel, price AS price_text,
+    SELECT file_name, landed_at, line_no, sale_id, sold_at AS sold_at_text, customer_id, product, category, channel, price AS price_text,
            CASE WHEN regexp_full_match(price, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
                 THEN CAST(price AS DOUBLE) END AS price,
            CASE WHEN regexp_full_match(quantity, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
@@ -86,10 +86,12 @@ stream_sales AS (
               FROM sales_messages))
 ),
 fields AS (
-    SELECT sale_id, sold_at_text, customer_id, product, category, price, quantity, channel, _source, NULL AS ts
+    SELECT sale_id, sold_at_text, customer_id, product, category, price, quantity, channel, _source, NULL AS ts,
+           file_name, landed_at, line_no, NULL AS "partition", NULL AS "offset"
     FROM batch_sales
     UNION ALL
-    SELECT sale_id, sold_at_text, customer_id, product, category, price, quantity, channel, _source, "timestamp" AS ts
+    SELECT sale_id, sold_at_text, customer_id, product, category, price, quantity, channel, _source, "timestamp" AS ts,
+           NULL, NULL, NULL, "partition", "offset"
     FROM stream_sales
 ),
 silver AS (
@@ -108,7 +110,7 @@ silver AS (
                 ELSE CAST(round(CAST(CAST(price * quantity AS VARCHAR) AS DECIMAL(38, 12)), 2) AS DOUBLE) END AS line_total,
            upper(ltrim(rtrim(channel, ' '), ' ')) AS channel,
            _source,
-           ts AS _kafka_timestamp
+           ts AS _kafka_timestamp, file_name, landed_at, line_no, "partition", "offset"
     FROM fields
     WHERE sale_id IS NOT NULL AND price > 0
 ),

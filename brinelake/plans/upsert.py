@@ -21,7 +21,7 @@ from brinelake.operators.silver import silver_batch, silver_stream
 from brinelake.operators.unify import keep_first, survivor_order
 from brinelake.plans.schedule import FULL_REFRESH, schedule_rows
 from brinelake.schemas import SILVER_COLUMNS, SILVER_SCHEMA
-from brinelake.sources.csv_drop import bronze_batch, infer_numeric_fields, parse_drop_lines
+from brinelake.sources.csv_drop import bronze_batch
 from brinelake.sources.topic import bronze_stream_rows, sales_records
 
 BUCKET = "_bucket"
@@ -115,10 +115,8 @@ def replay_upserts(
             since = F.lit(previous)
             new_lines = lines.where((F.col("landed_at") >= since) & (F.col("landed_at") < until))
             new_records = sales.where((F.col("timestamp") >= since) & (F.col("timestamp") < until))
-        visible_lines = lines.where(F.col("landed_at") < until)
-        # Field types are inferred over every visible file, as the batch refresh does.
-        numeric = infer_numeric_fields(parse_drop_lines(visible_lines))
-        rows = silver_batch(bronze_batch(new_lines, run.started_at, numeric)).unionByName(
+        # Cleaning reads numbers from text as well, so no types are inferred and each file is parsed once.
+        rows = silver_batch(bronze_batch(new_lines, run.started_at, numeric_fields=[])).unionByName(
             silver_stream(bronze_stream_rows(new_records, run.started_at))
         )
         if run.mode == FULL_REFRESH or previous is None:

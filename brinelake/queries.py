@@ -14,7 +14,8 @@ import threading
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brinelake.operators import audit, marts, serving, silver, unify
+from brinelake.operators import audit, baskets, lineage, marts, serving, silver, unify
+from brinelake.plans import file_types
 from brinelake.plans import refresh as refresh_plan
 from brinelake.plans import upsert
 from brinelake.plans.erasure import erase_customers
@@ -240,6 +241,18 @@ def csv_file_audit(spark: SparkSession, folder: str) -> DataFrame:
     return audit.csv_file_audit(lines_of(spark, folder))
 
 
+def csv_field_types(spark: SparkSession, folder: str) -> DataFrame:
+    """The type that each landed CSV file gives each field, and the type over all files so far."""
+    lake = new_lakehouse(spark, "file-types", use_catalog=False)
+    file_types.record_file_types(lake, lines_of(spark, folder))
+    return file_types.field_types(lake)
+
+
+def sale_lineage(spark: SparkSession, folder: str) -> DataFrame:
+    """The file line or topic record that each unified sale came from."""
+    return lineage.sale_lineage(lines_of(spark, folder), records_of(spark, folder))
+
+
 def bronze_payload_view(spark: SparkSession, folder: str) -> DataFrame:
     """The bronze stream with each payload parsed into the eight fields, uncleaned."""
     return audit.payload_view(_table(spark, folder, "bronze_stream"))
@@ -295,6 +308,11 @@ def customer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     return marts.cohort_retention(_unified(spark, folder))
 
 
+def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of products that the same customers buy, and how much more often than by chance."""
+    return baskets.products_bought_together(_unified(spark, folder))
+
+
 def daily_channel_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Daily orders and revenue per sales channel."""
     return marts.daily_channel_revenue(_unified(spark, folder))

@@ -114,8 +114,9 @@ def bronze_from_fields(
     parsed: DataFrame,
     ingested_at: dt.datetime | None = None,
     numeric_fields: list[str] | None = None,
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
-    """Bronze batch rows from the eight text fields (of lines or of files read directly)."""
+    """Bronze batch rows from the eight text fields (of lines or of files read directly), with the columns in `keep`."""
     if numeric_fields is None:
         numeric_fields = infer_numeric_fields(parsed)
     typed = [
@@ -125,4 +126,5 @@ def bronze_from_fields(
         *typed,
         _ingestion_time(ingested_at).alias("_ingested_at"),
         F.lit(BATCH_SOURCE).alias("_source"),
+        *keep,
     )

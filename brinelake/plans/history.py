@@ -80,6 +80,13 @@ class History:
         self.flush()
         return self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
 
+    def replace_log(self, entries: DataFrame) -> str:
+        """Write a new log, which readers take once it is complete; returns the old one's folder."""
+        old = self.log_path
+        number = int(old.rsplit("-", 1)[1]) + 1
+        entries.select(*LOG_SCHEMA.fieldNames()).coalesce(1).write.parquet(f"{self.lake.root}/_log/log-{number:06d}")
+        return old
+
     def newest(self) -> dict[str, Row]:
         """The log entries of the refresh that was committed last, by table; none before the first commit."""
         if not self._pending and not self.lake.folder_exists(self.log_path):
@@ -119,10 +126,15 @@ class History:
         """The table as committed at `snapshot_id`."""
         return self._committed(self._entry(table, snapshot_id), schema)
 
+    def folder(self, entry: Row) -> str:
+        """The folder that holds a version's files; versions of a stream-fed table share one."""
+        generation = f"{self.lake.table_root(entry.table_name)}/generation={entry.generation}"
+        return generation if entry.table_name in STREAM_FED else f"{generation}/snapshot_id={entry.snapshot_id}"
+
     def current(self, entry: Row) -> DataFrame:
         """The rows of a version that `newest` has named."""
         schemas = {"bronze_stream": BRONZE_STREAM_SCHEMA, "silver_stream": SILVER_SCHEMA}
-        folder = f"{self.lake.table_root(entry.table_name)}/generation={entry.generation}/snapshot_id={entry.snapshot_id}"
+        folder = self.folder(entry)
         return self._committed(entry, schemas.get(entry.table_name) or self.spark.read.parquet(folder).schema)
 
     def _committed(self, entry: Row, schema: T.StructType) -> DataFrame:
@@ -153,9 +165,7 @@ class History:
         entries = ranked.select("table_name", "generation", "snapshot_id", (F.col("place") <= keep).alias("kept")).collect()
         if all(e.kept for e in entries):
             return []
-        old = self.log_path
-        number = int(old.rsplit("-", 1)[1]) + 1
-        ranked.where(F.col("place") <= keep).select(*LOG_SCHEMA.fieldNames()).coalesce(1).write.parquet(f"{self.lake.root}/_log/log-{number:06d}")
+        old = self.replace_log(ranked.where(F.col("place") <= keep))
         generations = {(e.table_name, e.generation) for e in entries if e.kept}
         versions = {(e.table_name, e.generation, e.snapshot_id) for e in entries if e.kept}
         unused = {old}

@@ -85,6 +85,11 @@ class Lakehouse:
         fs, hadoop_path = self._storage(path)
         return [s.getPath().getName() for s in fs.listStatus(hadoop_path) if s.isDirectory()] if fs.exists(hadoop_path) else []
 
+    def bytes_under(self, path: str) -> int:
+        """The size of all files under a path."""
+        fs, hadoop_path = self._storage(path)
+        return fs.getContentSummary(hadoop_path).getLength()
+
     def holds_files(self, name: str) -> bool:
         """Whether anything has been written to the table's folder."""
         return self.folder_exists(self.location(name))
@@ -172,7 +177,7 @@ class Lakehouse:
         """The stream progress that belongs to the table's current folder."""
         return f"{self.base_location(name)}/_checkpoint"
 
-    def _point(self, name: str, path: str, schema: T.StructType) -> None:
+    def point(self, name: str, path: str, schema: T.StructType) -> None:
         """Let the catalog's table read `path`; in a single step, unless its columns change."""
         columns = lambda fields: [(f.name, f.dataType) for f in fields]
         if self.exists(name) and columns(self.spark.table(self.qualified(name)).schema) == columns(schema):
@@ -188,7 +193,7 @@ class Lakehouse:
     def publish(self, names: list[str]) -> None:
         """Point catalog tables at the current folders (after folder-only writes)."""
         for name in names:
-            self._point(name, self.location(name), self._schemas[name])
+            self.point(name, self.location(name), self._schemas[name])
 
     def new_generation(self, name: str) -> None:
         """Let the next write go to a new, empty folder with fresh stream progress.
@@ -231,7 +236,7 @@ class Lakehouse:
             return
         folder = f"{self.table_root(name)}/write-{uuid.uuid4().hex[:12]}"
         df.write.format(self.table_format).save(folder)
-        self._point(name, folder, df.schema)
+        self.point(name, folder, df.schema)
 
     def append(self, name: str, df: DataFrame) -> None:
         """Append `df` to a table, creating it if absent; earlier rows stay."""
@@ -248,7 +253,7 @@ class Lakehouse:
         if not self.use_catalog:
             self._schemas[name] = schema
             return
-        self._point(name, self.location(name), schema)
+        self.point(name, self.location(name), schema)
 
     def set_properties(self, name: str, properties: dict[str, str]) -> None:
         """Set table properties (write modes for row-level changes, among others)."""

@@ -50,16 +50,18 @@ def land_topic(lake: Lakehouse, topic: TopicStream | None, ingested_at: dt.datet
     lake.register("bronze_stream", BRONZE_STREAM_SCHEMA)
 
 
-def clean_new_records(lake: Lakehouse) -> None:
+def clean_new_records(lake: Lakehouse, files: int | None = None) -> None:
     """Append to silver_stream what bronze_stream holds beyond it.
 
     A stream reads the files that bronze_stream has gained, whichever run landed them and
     whatever the clock said. The result equals a rebuild, but the work grows with the new records.
+    `files`, when given, is the most files that they are written to.
     """
     lake.follow("silver_stream", "bronze_stream")
     if lake.holds_files("bronze_stream"):
         landed = landed_stream(lake.spark, lake.location("bronze_stream"))
-        append_rows(silver_stream(landed), lake.location("silver_stream"), lake.checkpoint_location("silver_stream"))
+        cleaned = silver_stream(landed)
+        append_rows(cleaned.coalesce(files) if files else cleaned, lake.location("silver_stream"), lake.checkpoint_location("silver_stream"))
     lake.register("silver_stream", SILVER_SCHEMA)
 
 

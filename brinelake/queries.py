@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brinelake.operators import audit, baskets, lineage, marts, serving, silver, unify
-from brinelake.plans import file_types
+from brinelake.plans import file_types, lookup
 from brinelake.plans import refresh as refresh_plan
 from brinelake.plans import upsert
 from brinelake.plans.erasure import erase_customers
@@ -368,17 +368,26 @@ def channel_mart_ordered(spark: SparkSession, folder: str) -> DataFrame:
     return serving.channel_mart_ordered(_table(spark, folder, "gold_channel_category"))
 
 
+def _lookup(spark: SparkSession, folder: str) -> Lakehouse:
+    """The published lakehouse, with its sales stored for lookups."""
+    lake = published(spark, folder)
+    with _lock:
+        if not lookup.has_lookup(lake):
+            lookup.store_lookup(lake)
+    return lake
+
+
 def sales_in_period(spark: SparkSession, folder: str) -> DataFrame:
     """Sales in the first week of March 2026 (UTC)."""
     utc = dt.timezone.utc
-    return serving.sales_in_period(
-        _unified(spark, folder), dt.datetime(2026, 3, 1, tzinfo=utc), dt.datetime(2026, 3, 8, tzinfo=utc)
+    return lookup.find_in_period(
+        _lookup(spark, folder), dt.datetime(2026, 3, 1, tzinfo=utc), dt.datetime(2026, 3, 8, tzinfo=utc)
     )
 
 
 def customer_sales_lookup(spark: SparkSession, folder: str) -> DataFrame:
     """All sales of the walk-in account CLI-000."""
-    return serving.customer_sales(_unified(spark, folder), "CLI-000")
+    return lookup.find_customer(_lookup(spark, folder), "CLI-000")
 
 
 def dedup_by_key(spark: SparkSession, folder: str) -> DataFrame:

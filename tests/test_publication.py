@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from brinelake import queries
 from brinelake.operators import marts
 from brinelake.operators.silver import silver_stream
+from brinelake.plans.compaction import compact, data_files
 from brinelake.plans.history import History
 from brinelake.plans.lakehouse import Lakehouse
 from brinelake.plans.refresh import refresh_steps, run_refresh, table_counts
@@ -137,3 +138,39 @@ def test_large_amounts_have_defined_means(spark):
     daily, channel = marts.daily_category(sales).first(), marts.channel_category(sales).first()
     assert (daily.orders, daily.revenue, daily.avg_line_total) == (4, 1.9e18 + 1.5, float((19 * 10**19 + 150) // 300) * 1.0)
     assert (channel.orders, channel.avg_unit_price) == (4, 4.5e17 + 0.75)
+
+
+@pytest.mark.parametrize("use_catalog", [False, True])
+def test_compacted_tables_keep_every_version_and_the_progress(spark, inputs, tmp_path, use_catalog):
+    lines, records = inputs
+    topic = lambda: recorded_topic_stream(spark, f"{tmp_path}/topic")
+    lake = Lakehouse(spark, f"{tmp_path}/lake", "unused", use_catalog=False)
+    history = History(lake)
+
+    def refresh(i, full=False):
+        records.where(F.col("offset") % 6 == i).write.parquet(f"{tmp_path}/topic/part={i}")
+        lake.snapshot_id = i
+        run_refresh(lake, lines, topic, START + dt.timedelta(days=i), full=full, incremental=True)
+        history.commit(TABLE_ORDER, i, START + dt.timedelta(days=i))
+
+    for i in range(5):
+        refresh(i, full=i == 2)
+    if use_catalog:
+        lake.schema, lake.use_catalog = f"compacted_{tmp_path.name[-8:].replace('-', '_')}", True
+        lake.create_schema()
+        lake.publish(TABLE_ORDER)
+    schemas = {t: lake.read(t).schema for t in TABLE_ORDER}
+    versions = lambda: {(t, i): sorted(map(str, history.read_as_of(t, i, schemas[t]).collect())) for t in ("bronze_stream", "silver_stream", "silver_unified") for i in range(5)}
+    before, files = versions(), data_files(history)
+    assert compact(history) == []
+    merged = data_files(history)
+    assert versions() == before
+    assert all(merged[t] <= files[t] for t in TABLE_ORDER) and merged["bronze_stream"] == merged["silver_stream"] == 1 < files["bronze_stream"]
+    assert sorted(map(str, lake.read("silver_unified").collect())) == before["silver_unified", 4]
+    stored = {*tmp_path.rglob("lake/**/*.parquet")}
+    assert compact(history) == [] and stored == {*tmp_path.rglob("lake/**/*.parquet")}
+    lake.use_catalog = False
+    refresh(5)
+    landed = lake.read("bronze_stream")
+    assert landed.count() == landed.select("_kafka_partition", "_kafka_offset").distinct().count() == records.where("topic = 'store-sales'").count()
+    assert lake.read("silver_stream").count() == silver_stream(landed).count()

@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from brinelake.functions.text import parse_number
+
 # Strict JSON: neither single quotes nor bare NaN.
 _STRICT = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -41,3 +43,39 @@ def payload_field(parsed: Column, name: str) -> Column:
     if name == "quantity":
         return F.when(kind == "BIGINT", F.try_variant_get(parsed, "$.quantity", "int"))
     return F.when(kind == "STRING", F.try_variant_get(parsed, f"$.{name}", "string"))
+
+
+def parse_payload_leniently(text: Column) -> Column:
+    """Parse one JSON sale, or an array of exactly one, as a map of its keys; give it to `lenient_field`.
+
+    Other text gives null.
+    """
+    wrapped = F.concat(F.lit('{"one":['), text, F.lit("]}"))
+    sale = "map<string, variant>"
+
+    def alone(lists: Column) -> Column:
+        return F.when(F.size(lists) == 1, F.get(lists, F.lit(0)))
+
+    single = alone(F.from_json(wrapped, f"one array<{sale}>", _STRICT)["one"])
+    listed = alone(alone(F.from_json(wrapped, f"one array<array<{sale}>>", _STRICT)["one"]))
+    return F.when(text.rlike(r"^\s*\{"), single).when(text.rlike(r"^\s*\["), listed)
+
+
+def lenient_field(parsed: Column, name: str) -> Column:
+    """One sale field, whatever the case of its key: the exact key wins, else the first in the text.
+
+    Price and quantity may be quoted or fractional. They are then read as in a CSV file:
+    a price as a decimal number, a quantity truncated toward zero.
+    """
+    pairs = F.map_entries(parsed)
+    exact = F.filter(pairs, lambda p: p["key"] == name)
+    value = F.get(F.concat(exact, F.filter(pairs, lambda p: F.lower(p["key"]) == name)), F.lit(0))["value"]
+    kind = F.schema_of_variant(value)
+    text = F.when(kind == "STRING", F.try_variant_get(value, "$", "string"))
+    if name not in ("price", "quantity"):
+        return text
+    number = F.when(kind.rlike("^(BIGINT|DECIMAL|DOUBLE|FLOAT)"), F.try_variant_get(value, "$", "double"))
+    read = F.coalesce(number, parse_number(text))
+    if name == "quantity":
+        return read.try_cast("int")
+    return F.when(text == "NaN", F.lit(float("nan"))).otherwise(read)

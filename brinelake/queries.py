@@ -20,6 +20,7 @@ from brinelake.plans import refresh as refresh_plan
 from brinelake.plans import upsert
 from brinelake.plans.erasure import erase_customers
 from brinelake.plans.lakehouse import Lakehouse
+from brinelake.plans.recovery import recover_rejected
 from brinelake.schemas import SILVER_COLUMNS, TABLE_ORDER
 from brinelake.sources.csv_drop import bronze_batch
 from brinelake.sources.inputs import read_input
@@ -404,7 +405,7 @@ def union_by_name(spark: SparkSession, folder: str) -> DataFrame:
     return unify.union_feeds(lake.read("silver_batch"), stream.select(*rotated))
 
 
-# Erasure ------------------------------------------------------------------------------
+# Erasure and recovery ------------------------------------------------------------------------------
 
 
 def customer_erasure(spark: SparkSession, folder: str) -> DataFrame:
@@ -417,6 +418,11 @@ def customer_erasure(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(before, "table_name string, rows_before bigint").join(after, "table_name")
 
 
+def rejected_message_recovery(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales recovered from the messages that a refresh rejected, merged into the unified table."""
+    return recover_rejected(refresh_into(spark, folder, new_lakehouse(spark, "recovery")))
+
+
 # Tables and catalog -------------------------------------------------------------------
 
 

@@ -202,6 +202,16 @@ class Lakehouse:
         """
         self._generation[name] = self.generation(name) + 1
 
+    def return_to(self, name: str, generation: int, folder: str, schema: T.StructType) -> None:
+        """Let a table read an earlier version of it, stored in `folder` of an earlier generation.
+
+        Versions may differ in their types, as those of CSV fields follow from the files.
+        """
+        self._generation[name] = generation
+        self._schemas[name] = schema
+        if self.use_catalog:
+            self.point(name, folder, schema)
+
     def follow(self, name: str, source: str) -> None:
         """Put a table into the generation of the one it is made from.
 
@@ -209,19 +219,24 @@ class Lakehouse:
         """
         self._generation[name] = self.generation(source)
 
-    def rewrite_stream(self, name: str, rows: DataFrame) -> None:
-        """Replace the rows of a stream-fed table and keep its progress.
+    def copy_folder(self, source: str, target: str) -> None:
+        """Copy the files under `source`, if there are any."""
+        fs, folder = self._storage(source)
+        if fs.exists(folder):
+            configuration = self.spark.sparkContext._jsc.hadoopConfiguration()
+            copy = self._storage(target)[1]
+            self.spark.sparkContext._jvm.org.apache.hadoop.fs.FileUtil.copy(fs, folder, fs, copy, False, configuration)
+
+    def rewrite_stream(self, name: str, rows: DataFrame, progress: str | None = None) -> None:
+        """Replace the rows of a stream-fed table and keep its progress, or take that from the folder `progress`.
 
         The rows and a copy of the checkpoint make a new generation, which appears once both
         are complete. So the next run lands what has arrived since, and nothing twice.
         """
         draft = f"{self.table_root(name)}/draft-{uuid.uuid4().hex[:12]}"
         rows.write.format(self.table_format).save(f"{draft}/rewritten")
-        fs, checkpoint = self._storage(self.checkpoint_location(name))
-        if fs.exists(checkpoint):
-            _, copy = self._storage(f"{draft}/_checkpoint")
-            configuration = self.spark.sparkContext._jsc.hadoopConfiguration()
-            self.spark.sparkContext._jvm.org.apache.hadoop.fs.FileUtil.copy(fs, checkpoint, fs, copy, False, configuration)
+        self.copy_folder(progress or self.checkpoint_location(name), f"{draft}/_checkpoint")
+        fs = self._storage(draft)[0]
         self.new_generation(name)
         fs.rename(self._storage(draft)[1], self._storage(self.base_location(name))[1])
         self.register(name, rows.schema)

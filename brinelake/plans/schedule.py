@@ -29,6 +29,16 @@ def schedule_rows(runs: DataFrame) -> list[Row]:
     return runs.select("run_id", "started_at", "mode").orderBy("started_at", "run_id").collect()
 
 
+def run_scheduled(history: History, run: Row, lines: DataFrame, topic: TopicStream) -> None:
+    """Run one scheduled refresh over what had arrived by its start, and commit its versions."""
+    history.lake.snapshot_id = int(run.run_id)
+    visible = lines.where(F.col("landed_at") < F.lit(run.started_at))
+    run_refresh(
+        history.lake, visible, topic, ingested_at=run.started_at, full=run.mode == FULL_REFRESH, incremental=True
+    )
+    history.commit(TABLE_ORDER, run.run_id, run.started_at)
+
+
 def replay_schedule(
     lake: Lakehouse,
     runs: DataFrame,
@@ -48,12 +58,7 @@ def replay_schedule(
     for run in schedule_rows(runs):
         if before_run is not None:
             before_run(run)
-        lake.snapshot_id = int(run.run_id)
-        visible = lines.where(F.col("landed_at") < F.lit(run.started_at))
-        run_refresh(
-            lake, visible, topic, ingested_at=run.started_at, full=run.mode == FULL_REFRESH, incremental=True
-        )
-        history.commit(TABLE_ORDER, run.run_id, run.started_at)
+        run_scheduled(history, run, lines, topic)
     history.flush()
     if lake.use_catalog is False and lake._schemas:
         lake.use_catalog = True

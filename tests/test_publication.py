@@ -13,6 +13,7 @@ from brinelake.plans.compaction import compact, data_files
 from brinelake.plans.history import History
 from brinelake.plans.lakehouse import Lakehouse
 from brinelake.plans.refresh import refresh_steps, run_refresh, table_counts
+from brinelake.plans.rollback import keep_progress, roll_back
 from brinelake.plans.schedule import publish_attempts
 from brinelake.schemas import CSV_HEADER, SILVER_SCHEMA, TABLE_ORDER
 from brinelake.sources.csv_drop import parse_drop_lines, read_drop_files
@@ -174,3 +175,37 @@ def test_compacted_tables_keep_every_version_and_the_progress(spark, inputs, tmp
     landed = lake.read("bronze_stream")
     assert landed.count() == landed.select("_kafka_partition", "_kafka_offset").distinct().count() == records.where("topic = 'store-sales'").count()
     assert lake.read("silver_stream").count() == silver_stream(landed).count()
+
+
+def test_undone_refreshes_are_landed_again_once(spark, inputs, tmp_path):
+    lines, records = inputs
+    topic = lambda: recorded_topic_stream(spark, f"{tmp_path}/topic")
+    lake = Lakehouse(spark, f"{tmp_path}/lake", "unused", use_catalog=False)
+    history = History(lake)
+
+    def refresh(i, full=False):
+        records.where(F.col("offset") % 5 == i).write.parquet(f"{tmp_path}/topic/part={i}")
+        lake.snapshot_id = i
+        visible = lines.where(F.col("line_no") % 5 <= i)
+        run_refresh(lake, visible, topic, START + dt.timedelta(days=i), full=full, incremental=True)
+        history.commit(TABLE_ORDER, i, START + dt.timedelta(days=i))
+
+    contents = lambda: {t: sorted(map(str, lake.read(t).collect())) for t in TABLE_ORDER}
+    refresh(0)
+    refresh(1)
+    keep_progress(history, 1)
+    good = contents()
+    refresh(2)
+    refresh(3, full=True)
+    assert contents() != good
+    with pytest.raises(KeyError):
+        roll_back(history, 0)
+    roll_back(history, 1)
+    assert contents() == good and {r.snapshot_id for r in history.log().collect()} == {0, 1}
+    refresh(4)
+    landed = lake.read("bronze_stream")
+    assert landed.count() == landed.select("_kafka_partition", "_kafka_offset").distinct().count() == records.where("topic = 'store-sales'").count()
+    fresh = Lakehouse(spark, f"{tmp_path}/fresh", "unused", use_catalog=False)
+    run_refresh(fresh, lines, topic)
+    assert sorted(table_counts(lake).collect()) == sorted(table_counts(fresh).collect())
+    assert history.read_as_of("silver_unified", 1, SILVER_SCHEMA).count() == len(good["silver_unified"])

@@ -1,5 +1,7 @@
 """Message body decoding and parsing."""
 
+from typing import NamedTuple
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -7,6 +9,18 @@ from brinelake.functions.text import parse_number
 
 # Strict JSON: neither single quotes nor bare NaN.
 _STRICT = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# The JSON type that a column of each type takes.
+_JSON_KINDS = {"string": "STRING", "int": "BIGINT", "bigint": "BIGINT", "boolean": "BOOLEAN"}
+
+
+class AddedField(NamedTuple):
+    """A field of the messages beside the eight of a sale."""
+
+    name: str
+    #: Its keys from the outermost object inwards, joined by dots.
+    path: str
+    #: string, int, bigint or boolean.
+    kind: str
 
 
 def decode_utf8(value: Column) -> Column:
@@ -45,6 +59,13 @@ def payload_field(parsed: Column, name: str) -> Column:
     return F.when(kind == "STRING", F.try_variant_get(parsed, f"$.{name}", "string"))
 
 
+def added_field(parsed: Column, field: AddedField) -> Column:
+    """Any other field of a parsed payload, as sent; null when absent, null, too large or of another JSON type."""
+    path = f"$.{field.path}"
+    found = F.schema_of_variant(F.try_variant_get(parsed, path, "variant")) == _JSON_KINDS[field.kind]
+    return F.when(found, F.try_variant_get(parsed, path, field.kind))
+
+
 def parse_payload_leniently(text: Column) -> Column:
     """Parse one JSON sale, or an array of exactly one, as a map of its keys; give it to `lenient_field`.
 

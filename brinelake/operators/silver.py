@@ -7,12 +7,14 @@ quality rule and one cleaning projection produce the silver rows.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from brinelake.functions.money import line_total
-from brinelake.functions.payload import parse_payload, payload_field
+from brinelake.functions.payload import AddedField, added_field, parse_payload, payload_field
 from brinelake.functions.text import clean_label, is_number_text, parse_number, trim_spaces
 from brinelake.functions.times import parse_sale_time
 from brinelake.schemas import SALE_FIELDS, SILVER_COLUMNS
@@ -56,14 +58,14 @@ def batch_fields(bronze_batch: DataFrame, carry: tuple[str, ...] = ()) -> DataFr
     )
 
 
-def stream_fields(bronze_stream: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
-    """Bronze stream rows as sale fields parsed from the JSON payload.
+def stream_fields(bronze_stream: DataFrame, carry: tuple[str, ...] = (), added: Sequence[AddedField] = ()) -> DataFrame:
+    """Bronze stream rows as sale fields, and those in `added`, parsed from the JSON payload.
 
     Columns named in `carry` (such as the broker timestamp) are kept.
     """
     parsed = F.struct(parse_payload(F.col("raw_payload")).alias("p"), *_LINEAGE, *carry)
     return bronze_stream.select(parse_once(parsed)).select(
-        *[payload_field(F.col("p"), n).alias(n) for n in SALE_FIELDS], *_LINEAGE, *carry
+        *[payload_field(F.col("p"), n).alias(n) for n in SALE_FIELDS], *_LINEAGE, *carry, *[added_field(F.col("p"), f).alias(f.name) for f in added]
     )
 
 
@@ -108,9 +110,10 @@ def silver_batch(bronze_batch: DataFrame) -> DataFrame:
     return conform(batch_fields(bronze_batch), allow_zulu=False).select(*SILVER_COLUMNS)
 
 
-def silver_stream(bronze_stream: DataFrame) -> DataFrame:
-    """Valid, normalised, typed message sales in the silver shape; broker columns dropped."""
-    return conform(stream_fields(bronze_stream), allow_zulu=True).select(*SILVER_COLUMNS)
+def silver_stream(bronze_stream: DataFrame, added: Sequence[AddedField] = ()) -> DataFrame:
+    """Valid, normalised, typed message sales in the silver shape, then the fields in `added`; broker columns dropped."""
+    names = tuple(f.name for f in added)
+    return conform(stream_fields(bronze_stream, added=added), allow_zulu=True, carry=names).select(*SILVER_COLUMNS, *names)
 
 
 def rejected_sales(bronze_batch: DataFrame, bronze_stream: DataFrame) -> DataFrame:

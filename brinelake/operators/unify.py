@@ -47,9 +47,15 @@ def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> D
     return df.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank")
 
 
-def unify(batch: DataFrame, stream: DataFrame) -> DataFrame:
-    """Both silver feeds, one row per distinct sale_id, with a deterministic survivor."""
-    return keep_first(union_feeds(batch, stream), ["sale_id"], survivor_order())
+def unify(batch: DataFrame, stream: DataFrame, added: Sequence[str] = ()) -> DataFrame:
+    """Both silver feeds, one row per distinct sale_id, with a deterministic survivor.
+
+    Columns named in `added` are the stream's alone: null in batch rows, and the last to decide
+    who survives, the smallest first.
+    """
+    wide = batch.select("*", *[F.lit(None).cast(stream.schema[c].dataType).alias(c) for c in added])
+    order = survivor_order() + [F.col(c).asc_nulls_last() for c in added]
+    return keep_first(union_feeds(wide, stream), ["sale_id"], order)
 
 
 def latest_per_customer(unified: DataFrame) -> DataFrame:

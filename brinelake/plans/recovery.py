@@ -54,7 +54,7 @@ def recover_rejected(lake: Lakehouse) -> DataFrame:
     lake.overwrite("quarantine_unrecovered", rejected.join(recovered.select(*_PLACE), list(_PLACE), "left_anti"))
 
     # The unified row of an id precedes all others that it was chosen from.
-    candidates = lake.read("silver_unified").unionByName(recovered.select(*SILVER_COLUMNS))
+    candidates = lake.read("silver_unified").unionByName(recovered.select(*SILVER_COLUMNS), allowMissingColumns=True)
     lake.overwrite("silver_unified", keep_first(candidates, ["sale_id"], survivor_order()))
     unified = lake.read("silver_unified")
     lake.overwrite("gold_daily_category", daily_category(unified))

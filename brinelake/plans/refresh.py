@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from brinelake.operators.marts import channel_category, daily_category
 from brinelake.operators.silver import assert_strict, silver_batch, silver_stream
 from brinelake.operators.unify import unify
+from brinelake.plans.added_fields import added_fields
 from brinelake.plans.erased import erased_customers, messages_without, sales_without
 from brinelake.plans.lakehouse import Lakehouse
 from brinelake.schemas import BRONZE_STREAM_SCHEMA, SALES_TOPIC, SILVER_SCHEMA, TABLE_ORDER
@@ -101,12 +102,13 @@ def build_steps(lake: Lakehouse, strict: bool = False, incremental: bool = False
         assert_strict(bronze_b, bronze_s)
     lake.overwrite("silver_batch", silver_batch(bronze_b))
     yield "silver_batch"
-    if incremental:
+    added = added_fields(lake)
+    if incremental and not added:
         clean_new_records(lake)
     else:
-        lake.overwrite("silver_stream", silver_stream(bronze_s))
+        lake.overwrite("silver_stream", silver_stream(bronze_s, added))
     yield "silver_stream"
-    lake.overwrite("silver_unified", unify(lake.read("silver_batch"), lake.read("silver_stream")))
+    lake.overwrite("silver_unified", unify(lake.read("silver_batch"), lake.read("silver_stream"), [f.name for f in added]))
     yield "silver_unified"
     unified = lake.read("silver_unified")
     lake.overwrite("gold_daily_category", daily_category(unified))

@@ -14,10 +14,12 @@ import threading
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from brinelake.functions.payload import AddedField
 from brinelake.operators import audit, baskets, lineage, marts, serving, silver, unify
 from brinelake.plans import file_types, lookup
 from brinelake.plans import refresh as refresh_plan
 from brinelake.plans import upsert
+from brinelake.plans.added_fields import add_fields
 from brinelake.plans.erasure import erase_customers
 from brinelake.plans.lakehouse import Lakehouse
 from brinelake.plans.recovery import recover_rejected
@@ -423,6 +425,17 @@ def rejected_message_recovery(spark: SparkSession, folder: str) -> DataFrame:
     return recover_rejected(refresh_into(spark, folder, new_lakehouse(spark, "recovery")))
 
 
+#: What the tills' promotions and devices tell, in messages only.
+PROMO_FIELDS = [AddedField("coupon", "coupon", "string"), AddedField("device_os", "device.os", "string"), AddedField("device_build", "device.build", "int")]
+
+
+def promo_fields_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    """The unified sales after coupon and device were added to a refreshed lakehouse, past sales included."""
+    lake = refresh_into(spark, folder, new_lakehouse(spark, "promo"))
+    add_fields(lake, PROMO_FIELDS)
+    return lake.read("silver_unified")
+
+
 # Tables and catalog -------------------------------------------------------------------
 
 

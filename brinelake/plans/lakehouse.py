@@ -109,6 +109,13 @@ class Lakehouse:
                 left.append(folder)
         return left
 
+    def set_aside(self, folder: str) -> None:
+        """Rename a folder so that readers of the one above it skip it."""
+        fs, hadoop_path = self._storage(folder)
+        # Spark skips names that begin with an underscore, unless they have an equals sign.
+        above, name = folder.rsplit("/", 1)
+        fs.rename(hadoop_path, self._storage(f"{above}/_undone-{uuid.uuid4().hex[:12]}-{name.replace('=', '-')}")[1])
+
     def replaced_folders(self, name: str) -> list[str]:
         """The folders of a table that are no longer read, now that this object has written it anew."""
         current = self._current.get(name) or self.base_location(name)

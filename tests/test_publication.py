@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 from brinelake import queries
 from brinelake.operators import marts
 from brinelake.operators.silver import silver_stream
+from brinelake.plans.changes import read_changes, store_changes
 from brinelake.plans.compaction import compact, data_files
 from brinelake.plans.history import History
 from brinelake.plans.lakehouse import Lakehouse
+from brinelake.plans.mart_upkeep import keep_totals, kept_mart
 from brinelake.plans.refresh import refresh_steps, run_refresh, table_counts
 from brinelake.plans.rollback import keep_progress, roll_back
 from brinelake.plans.schedule import publish_attempts
@@ -198,6 +200,8 @@ def test_undone_refreshes_are_landed_again_once(spark, inputs, tmp_path):
     refresh(2)
     refresh(3, full=True)
     assert contents() != good
+    store_changes(history, "silver_unified", SILVER_SCHEMA, ["sale_id"])
+    keep_totals(history)
     with pytest.raises(KeyError):
         roll_back(history, 0)
     roll_back(history, 1)
@@ -209,3 +213,10 @@ def test_undone_refreshes_are_landed_again_once(spark, inputs, tmp_path):
     run_refresh(fresh, lines, topic)
     assert sorted(table_counts(lake).collect()) == sorted(table_counts(fresh).collect())
     assert history.read_as_of("silver_unified", 1, SILVER_SCHEMA).count() == len(good["silver_unified"])
+    # Neither the feed nor the marts' totals tell of the undone refreshes.
+    store_changes(history, "silver_unified", SILVER_SCHEMA, ["sale_id"])
+    keep_totals(history)
+    feed = read_changes(history, "silver_unified", SILVER_SCHEMA).orderBy("snapshot_id").collect()
+    assert {r.snapshot_id for r in feed} == {r[0] for r in kept_mart(history, "gold_daily_category").select("snapshot_id").distinct().collect()} == {0, 1, 4}
+    table = {r.sale_id: tuple(r)[2:] for r in feed}
+    assert sorted(map(str, table.values())) == sorted(str(tuple(r)) for r in lake.read("silver_unified").drop("_ingested_at").collect())

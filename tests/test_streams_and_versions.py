@@ -134,7 +134,7 @@ def test_stream_progress_and_version_laws(spark, replayed):
     assert [r.snapshot_id for r in listed] == [1, 2, 3, 4]
     assert [r.committed_at for r in listed] == sorted(r.committed_at for r in listed)
     counts = {r.snapshot_id: r.rows for r in history.row_counts("silver_unified", SILVER_SCHEMA).collect()}
-    for r in versions.version_diff(history, "silver_unified", SILVER_SCHEMA, "sale_id").collect():
+    for r in versions.version_diff(history, "silver_unified", SILVER_SCHEMA, ["sale_id"]).collect():
         assert r.added + r.changed + r.unchanged == counts[r.run_id]
         assert r.added + r.changed + r.unchanged + r.removed >= counts[r.run_id]
     daily_schema = schedule.table_schema(history.lake, "gold_daily_category")
@@ -149,7 +149,7 @@ def test_stream_progress_and_version_laws(spark, replayed):
 def test_change_feed_rebuilds_the_table(spark, replayed):
     history, _ = replayed
     for _ in range(2):  # the second time, all changes are stored already
-        changes.store_changes(history, "silver_unified", SILVER_SCHEMA, "sale_id")
+        changes.store_changes(history, "silver_unified", SILVER_SCHEMA, ["sale_id"])
     feed = changes.read_changes(history, "silver_unified", SILVER_SCHEMA).orderBy("snapshot_id").collect()
     table = {}
     for r in feed:
@@ -158,10 +158,35 @@ def test_change_feed_rebuilds_the_table(spark, replayed):
     last = history.read_as_of("silver_unified", 4, SILVER_SCHEMA)
     assert as_multiset(table.values()) == as_multiset(business(last))
     counts = Counter((r.snapshot_id, r.change) for r in feed)
-    for r in versions.version_diff(history, "silver_unified", SILVER_SCHEMA, "sale_id").collect():
+    for r in versions.version_diff(history, "silver_unified", SILVER_SCHEMA, ["sale_id"]).collect():
         assert (counts[r.run_id, "added"], counts[r.run_id, "changed"]) == (r.added, r.changed)
 
 
+def test_reports_equal_a_comparison_of_whole_versions(spark, replayed):
+    history, _ = replayed
+    daily = schedule.table_schema(history.lake, "gold_daily_category")
+    tables = {"silver_unified": (SILVER_SCHEMA, ["sale_id"]), "gold_daily_category": (daily, ["sale_date", "category"])}
+    counts, restated = {}, set()
+    for table, (schema, keys) in tables.items():
+        old = None
+        for run_id in (1, 2, 3, 4):
+            rows = history.read_as_of(table, run_id, schema).drop("_ingested_at").collect()
+            new = {tuple(r[k] for k in keys): tuple(repr(v) for v in r) for r in rows}
+            if old is not None:
+                kinds = {k: "added" if k not in old else "removed" if k not in new else "changed" for k in {*old, *new} if old.get(k) != new.get(k)}
+                if table == "silver_unified":
+                    n = Counter(kinds.values())
+                    counts[run_id] = (n["added"], n["removed"], n["changed"], len(new) - n["added"] - n["changed"])
+                else:
+                    restated |= {(run_id, *k, kind) for k, kind in kinds.items()}
+            old = new
+    got = versions.version_diff(history, "silver_unified", SILVER_SCHEMA, ["sale_id"])
+    assert {r.run_id: tuple(r)[1:] for r in got.collect()} == counts
+    assert "snapshot_id=" not in " ".join(f for f in got.inputFiles() if "/tables/" in f)  # no version is read whole
+    found = versions.restated_groups(history, "gold_daily_category", daily, tables["gold_daily_category"][1]).collect()
+    assert len(found) == len(restated) and {tuple(r) for r in found} == restated
+
+
 def test_kept_marts_equal_rebuilt_ones(spark, replayed):
     history, _ = replayed
     mart_upkeep.keep_totals(history)
@@ -178,7 +203,7 @@ def test_removed_rows_are_told(spark):
     schema = "sale_id string, price double, stamp int"
     before = spark.createDataFrame([("a", 1.0, 1), ("b", float("nan"), 1), (None, None, 1), ("d", 2.0, 1)], schema)
     now = spark.createDataFrame([("b", float("nan"), 2), (None, None, 2), ("d", None, 2), ("e", 3.0, 2)], schema)
-    found = changes.changed_rows(before, now, "sale_id", ["stamp"]).collect()
+    found = changes.changed_rows(before, now, ["sale_id"], ["stamp"]).collect()
     assert {tuple(r) for r in found} == {("removed", "a", 1.0), ("changed", "d", None), ("added", "e", 3.0)}
 
 

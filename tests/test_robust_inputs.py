@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import random
 
 from pyspark.sql import functions as F
 
@@ -9,11 +10,12 @@ from brinelake import queries
 from brinelake.functions.payload import parse_payload, payload_field
 from brinelake.operators.audit import malformed_messages
 from brinelake.operators.marts import channel_category, daily_category
+from brinelake.operators.unify import keep_first, survivor_order
 from brinelake.plans.upsert import UnifiedTable
 from brinelake.schemas import SILVER_SCHEMA, TABLE_ORDER
 from brinelake.sources.inputs import read_input
 from brinelake.streaming.csv_drop import csv_drop_stream, land_csv_drop
-from tests.helpers import diff
+from tests.helpers import as_multiset, diff
 
 
 def sale(sale_id, price, quantity=1):
@@ -68,8 +70,39 @@ def test_price_texts(spark):
 
 def test_a_reopened_table_keeps_its_rows(spark, tmp_path):
     path = f"{tmp_path}/unified"
-    spark.sparkContext.setCheckpointDir(f"{tmp_path}/checkpoints")
-    UnifiedTable(spark, path, buckets=4).rebuild(spark.createDataFrame([sale(f"s{i}", 5) for i in range(40)], SILVER_SCHEMA))
-    again = UnifiedTable(spark, path, buckets=4)
+    UnifiedTable(spark, path).rebuild(spark.createDataFrame([sale(f"s{i}", 5) for i in range(40)], SILVER_SCHEMA))
+    again = UnifiedTable(spark, path)
     again.merge(spark.createDataFrame([sale("new", 5)], SILVER_SCHEMA))
-    assert again.read().count() == UnifiedTable(spark, path, buckets=4).read().count() == 41
+    assert again.read().count() == UnifiedTable(spark, path).read().count() == 41
+
+
+def test_merged_layers_equal_one_merge(spark, tmp_path):
+    rng = random.Random(3)
+    table, every, stopped = UnifiedTable(spark, f"{tmp_path}/unified"), [], []
+    assert table.read().count() == 0 and table.layers() == []
+    for i in range(9):
+        new = [sale(f"s{rng.randrange(60)}", rng.randrange(1, 9)) for _ in range(400 if i == 0 else 12)]
+        every += new
+        table.merge(spark.createDataFrame(new, SILVER_SCHEMA))
+        if i == 5:  # as a fold that was stopped leaves it
+            stopped = [f"{tmp_path}/unified/layer-1-{table.layers()[-1].last + 1}"]
+            os.makedirs(stopped[0])
+        if i % 2:
+            assert table.remove_folded() in ([], stopped)
+    want = as_multiset(keep_first(spark.createDataFrame(every, SILVER_SCHEMA), ["sale_id"], survivor_order()).collect())
+    assert as_multiset(table.read().collect()) == want
+    again = UnifiedTable(spark, f"{tmp_path}/unified")
+    again.merge(spark.createDataFrame(every[-12:], SILVER_SCHEMA))
+    again.fold()
+    assert len(again.layers()) == 1 and as_multiset(again.read().collect()) == want
+    # Layers that another object has written are left to their owner.
+    left = again.remove_folded()
+    assert left and all(os.path.isdir(folder) for folder in left) and as_multiset(again.read().collect()) == want
+
+
+def test_the_oldest_of_equal_rows_stays(spark, tmp_path):
+    table = UnifiedTable(spark, f"{tmp_path}/unified")
+    row = spark.createDataFrame([sale("a", 5)], SILVER_SCHEMA)
+    for day in (3, 1, 2):
+        table.merge(row.withColumn("_ingested_at", F.lit(dt.datetime(2026, 1, day))))
+    assert [r._ingested_at.day for r in table.read().collect()] == [3]

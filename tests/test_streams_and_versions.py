@@ -213,8 +213,7 @@ def test_upserts_equal_a_rebuild(spark, folder):
         [(i + 1, cut, "incremental") for i, cut in enumerate(CUTS)], "run_id bigint, started_at timestamp, mode string"
     )
     table = upsert.replay_upserts(
-        spark, new_folder(spark, "upsert"), runs, queries.lines_of(spark, folder), queries.records_of(spark, folder),
-        buckets=8,
+        spark, new_folder(spark, "upsert"), runs, queries.lines_of(spark, folder), queries.records_of(spark, folder)
     )
     merged = table.read()
     assert merged.columns == SILVER_COLUMNS

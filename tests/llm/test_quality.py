@@ -1,8 +1,12 @@
+import math
 import random
 import re
 from collections import Counter
 
-from brinelake.llm.quality import COUNTS, common_words, judge, measure
+import pytest
+from pyspark.sql import functions as F
+
+from brinelake.llm.quality import COUNTS, GROUP_ENDS, common_words, judge, measure
 from tests.llm.texts import frame, odd_texts, prose
 
 
@@ -63,3 +67,41 @@ def test_windows_whose_hashes_are_nearly_equal(spark):
     # The hashes of the words 1 to 3 and of the words 4 to 6 differ in their top 12 bits alone.
     text = " ".join(["w0 w6445 w1782 w0 w12420 w2671", *(f"x{i}" for i in range(2100))])
     assert measure(frame(spark, [(1, text)]), ["doc_id"]).first()["n_repeat_words"] == 0
+
+
+def distance(counts, reference):
+    """Jensen-Shannon distance of two histograms, from its definition."""
+    p, q = ([n / sum(h) for n in h] for h in (counts, reference))
+    middle = [(a + b) / 2 for a, b in zip(p, q)]
+    entropy = lambda shares: -sum(x * math.log2(x) for x in shares if x)
+    return math.sqrt(max(0.0, entropy(middle) - (entropy(p) + entropy(q)) / 2))
+
+
+def test_distances_equal_their_definition(spark):
+    rng = random.Random(5)
+    vocabulary = {"en": prose(1, 300).split(), "xx": prose(2, 150, "ABCdefg012.;#").split()}
+    rows = [(i, " ".join(rng.choices(words, [1 / (k + 1) for k in range(len(words))], k=60 + i)), lang) for i in range(40) for lang, words in vocabulary.items()]
+    frame_of = lambda names, values: spark.createDataFrame(values, names)
+    # Equally frequent words are ranked by their hashes.
+    every = sorted({w for _, text, _ in rows for w in text.split()})
+    hashes = {r[0]: r[1] for r in frame_of("word string", [(w,) for w in every]).select("word", F.xxhash64("word")).collect()}
+    group = {}
+    for lang in vocabulary:
+        often = Counter(w for _, text, of in rows if of == lang for w in text.split())
+        ranked = sorted((w for w in often if often[w] > 1), key=lambda w: (-often[w], hashes[w]))
+        group[lang] = {w: sum(rank > end for end in GROUP_ENDS) for rank, w in enumerate(ranked[: GROUP_ENDS[-1]], 1)}
+
+    def histograms(text, lang):
+        kinds = Counter("small" if c.islower() else "capital" if c.isupper() else "digit" if c.isdigit() else "stop" if c in ".,;:'-" else "other" for c in text if c != " ")
+        words = Counter(group[lang].get(w, len(GROUP_ENDS)) for w in text.split())
+        return [kinds[k] for k in ("small", "capital", "digit", "stop", "other")], [words[g] for g in range(len(GROUP_ENDS) + 1)]
+
+    found = {(i, lang): histograms(text, lang) for i, text, lang in rows}
+    whole = {lang: [[sum(column) for column in zip(*(h[k] for (_, of), h in found.items() if of == lang))] for k in (0, 1)] for lang in vocabulary}
+    got = judge(measure(frame_of("doc_id long, text string, lang string", rows), ["doc_id", "lang"])).collect()
+    assert len(got) == len(rows)
+    for r in got:
+        _, lang = r["document"]
+        classes, common = found[tuple(r["document"])]
+        assert r["class_distance"] == pytest.approx(distance(classes, whole[lang][0]), abs=1e-6)
+        assert r["word_distance"] == pytest.approx(distance(common, whole[lang][1]), abs=1e-6)

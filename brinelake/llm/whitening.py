@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brinelake.llm.vectors import as_matrix, is_usable, whole_components
+from brinelake.llm.vectors import as_matrix, bounded_components, is_usable
 from brinelake.sources.inputs import read_input
 from brinelake.storage import stored
 
@@ -194,7 +194,7 @@ def whiten(embeddings: DataFrame, count: int = COMPONENTS) -> tuple[DataFrame, W
     that is as long as there are components with variance: none for fewer than two different vectors.
     """
     usable = embeddings.where(is_usable(F.col("embedding")))
-    whole = usable.select("vec_id", whole_components(F.col("embedding"), SCALE).alias("x"))
+    whole = usable.select("vec_id", bounded_components(F.col("embedding"), SCALE).alias("x"))
     longest = whole.agg(F.coalesce(F.max(F.size("x")), F.lit(0))).first()[0]
     filled = F.concat("x", F.array_repeat(F.lit(0), F.lit(longest) - F.size("x")))
     rows = whole.select("vec_id", F.transform(filled, lambda c: c + OFFSET).alias("x"))

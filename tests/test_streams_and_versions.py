@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from brinelake import queries
 from brinelake.operators import marts, unify
 from brinelake.plans import changes, mart_upkeep, refresh, schedule, upsert, versions
+from brinelake.plans.backfill import surviving
+from brinelake.plans.history import History
 from brinelake.schemas import SILVER_COLUMNS, SILVER_SCHEMA, TABLE_ORDER
 from brinelake.storage import new_folder
 from brinelake.streaming import continuous
@@ -123,6 +125,32 @@ def test_each_version_equals_a_refresh_over_visible_input(spark, folder, replaye
         assert as_multiset(business(as_of)) == as_multiset(business(lake.read("silver_stream")))
 
 
+def test_versions_written_together_equal_those_of_single_refreshes(spark, folder, replayed):
+    history, runs = replayed
+    records, topic = queries.records_of(spark, folder), new_folder(spark, "topic")
+    single = History(queries.new_lakehouse(spark, "single", use_catalog=False))
+    for run in schedule.schedule_rows(runs):
+        records.where(F.col("timestamp") < F.lit(run.started_at)).createOrReplaceTempView("arrived")
+        seen = spark.read.schema(records.schema).option("recursiveFileLookup", "true").parquet(topic) if run.run_id > 1 else records.limit(0)
+        spark.table("arrived").join(seen, ["partition", "offset", "topic"], "left_anti").select(*records.columns).write.parquet(f"{topic}/{run.run_id}")
+        schedule.run_scheduled(single, run, queries.lines_of(spark, folder), lambda: recorded_topic_stream(spark, topic))
+    for entry in single.log().where("table_name not in ('bronze_stream', 'silver_stream')").collect():
+        together, alone = (spark.read.parquet(h.folder(h._entry(entry.table_name, entry.snapshot_id))) for h in (history, single))
+        assert together.dtypes == alone.dtypes
+        columns = [c for c in alone.columns if (entry.table_name, c) != ("silver_unified", "_ingested_at")]
+        got, want = ([tuple(r) for r in rows.select(*columns).collect()] for rows in (together, alone))
+        assert as_multiset(got) == as_multiset(want), (entry, diff(got, want))
+
+
+def test_a_sale_survives_until_a_better_row_comes_in(spark):
+    rows = [("a", 1, 0), ("a", 3, 2), ("a", 2, 3), ("a", 4, 2), ("b", 1, 4)]
+    silver = spark.createDataFrame([(i, dt.datetime(2026, 1, day), first) for i, day, first in rows], "sale_id string, sold_at timestamp, first int")
+    for field in SILVER_SCHEMA.fields[2:]:
+        silver = silver.withColumn(field.name, F.lit(None).cast(field.dataType))
+    found = surviving(silver, 5).select("sale_id", F.dayofmonth("sold_at"), "first", "until").collect()
+    assert sorted(map(tuple, found)) == [("a", 1, 0, 2), ("a", 4, 2, 5), ("b", 1, 4, 5)]
+
+
 def test_stream_progress_and_version_laws(spark, replayed):
     history, _ = replayed
     progress = {r.run_id: (r.landed, r.total) for r in schedule.stream_progress(history).collect()}

@@ -15,6 +15,7 @@ from brinelake import queries
 from brinelake.operators import marts, unify
 from brinelake.plans import changes, mart_upkeep, refresh, schedule, upsert, versions
 from brinelake.plans.backfill import surviving
+from brinelake.plans.compaction import compact
 from brinelake.plans.history import History
 from brinelake.schemas import SILVER_COLUMNS, SILVER_SCHEMA, TABLE_ORDER
 from brinelake.storage import new_folder
@@ -142,6 +143,32 @@ def test_versions_written_together_equal_those_of_single_refreshes(spark, folder
         assert as_multiset(got) == as_multiset(want), (entry, diff(got, want))
 
 
+def test_versions_share_their_rows(spark, folder):
+    """Refreshes that find nothing new store no sale again, and expired versions take their rows along."""
+    starts = [CUTS[1], *(CUTS[2] + dt.timedelta(hours=i) for i in range(5))]
+    runs = spark.createDataFrame([(i, start, "incremental") for i, start in enumerate(starts)], "run_id bigint, started_at timestamp, mode string")
+    topic = new_folder(spark, "topic")
+    queries.records_of(spark, folder).where(F.col("timestamp") < F.lit(CUTS[1])).write.parquet(f"{topic}/all")
+    lake = queries.new_lakehouse(spark, "shared", use_catalog=False)
+    history = schedule.replay_schedule(lake, runs, queries.lines_of(spark, folder), lambda: recorded_topic_stream(spark, topic))
+    stored = lambda table: spark.read.schema("sale_id string").option("recursiveFileLookup", "true").parquet(lake.table_root(table)).count()
+    rows = lambda table, i: as_multiset(tuple(r) for r in history.read_as_of(table, i, lake.read(table).schema).collect())
+    rewritten = ("bronze_batch", "silver_batch", "silver_unified")
+    for table in rewritten:  # the rows of both distinct versions, and the last version's own files
+        first, last = (sum(rows(table, i).values()) for i in (0, 5))
+        assert 0 < first < last and stored(table) <= first + 2 * last
+    before, outdated = {(t, i): rows(t, i) for t in rewritten for i in (4, 5)}, stored("silver_unified")
+    changes.store_changes(history, "silver_unified", SILVER_SCHEMA, ["sale_id"])
+    changed = changes.read_changes(history, "silver_unified", SILVER_SCHEMA)
+    assert {r.snapshot_id for r in changed.select("snapshot_id").distinct().collect()} == {0, 1}
+    replaced = changed.where("snapshot_id = 1 and change = 'changed'").count()
+    assert history.expire(keep=2) == []
+    assert {(t, i): rows(t, i) for t in rewritten for i in (4, 5)} == before
+    assert replaced > 0 and stored("silver_unified") == outdated - replaced
+    compact(history)
+    assert {(t, i): rows(t, i) for t in rewritten for i in (4, 5)} == before
+
+
 def test_a_sale_survives_until_a_better_row_comes_in(spark):
     rows = [("a", 1, 0), ("a", 3, 2), ("a", 2, 3), ("a", 4, 2), ("b", 1, 4)]
     silver = spark.createDataFrame([(i, dt.datetime(2026, 1, day), first) for i, day, first in rows], "sale_id string, sold_at timestamp, first int")

@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brinelake.llm.rolling import LONG, SHORT, long_hashes, mixed, short_hashes, window_minima
-from brinelake.llm.words import slices
+from brinelake.llm.words import return_memory, slices
 from brinelake.sources.inputs import read_input
 from brinelake.storage import stored
 
@@ -106,6 +106,7 @@ def _all_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if len(data) >= LENGTH:
                 hashes = short_hashes(data)
                 yield _told(rows, starts, hashes, _whole_runs(hashes, starts))
+    return_memory()
 
 
 def _split_runs(width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -120,6 +121,7 @@ def _split_runs(width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.
                 start, size = (pc.struct_field(runs.flatten(), name).to_numpy() for name in ("start", "size"))
                 first = start + np.repeat(starts[:-1], pc.list_value_length(runs).to_numpy())
                 yield _told(rows, starts, hashes, _shorter_runs(hashes, first, size, width))
+        return_memory()
 
     return split
 

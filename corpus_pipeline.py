@@ -29,7 +29,9 @@ def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> Data
     model = language_id.fit(docs)
     if not model.languages:
         return docs
-    found = docs.select(F.struct("*").alias("document"), language_id.language(F.col("text"), model, spark)["lang"].alias("found"))
+    told = F.struct(F.struct("*").alias("document"), language_id.language(F.col("text"), model, spark)["lang"].alias("found"))
+    # Expanding a one-element array tells each language once; the filter would do it again.
+    found = docs.select(F.inline(F.array(told)))
     return found.where(F.col("found") != language_id.UNKNOWN).select(F.col("document").withField("lang", F.col("found")).alias("document")).select("document.*")
 
 

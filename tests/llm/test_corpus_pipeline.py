@@ -29,3 +29,10 @@ def test_one_document_stays_of_near_duplicates_without_ids(spark):
 def test_empty_input_gives_no_pieces(spark, tmp_path):
     spark.createDataFrame([], SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_the_language_of_a_text_is_told_once(spark):
+    docs = spark.createDataFrame([(i, prose(i, 50), "en", "web", 0) for i in range(5)], SCHEMA)
+    told = corpus_pipeline.identify_language(spark, docs, "")
+    assert told.count() == 5
+    assert told._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1

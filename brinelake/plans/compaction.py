@@ -71,5 +71,6 @@ def compact(history: History, file_bytes: int = FILE_BYTES) -> list[str]:
     changes = history.spark.createDataFrame(moved, "table_name string, generation int, new_generation int, only_snapshot long")
     log = history.log().join(F.broadcast(changes), ["table_name", "generation"], "left")
     moves = F.col("new_generation").isNotNull() & (F.col("only_snapshot").isNull() | (F.col("only_snapshot") == F.col("snapshot_id")))
+    log = log.withColumn("shared", F.when(~moves, F.col("shared")))
     unused.append(history.replace_log(log.withColumn("generation", F.when(moves, F.col("new_generation")).otherwise(F.col("generation")))))
     return lake.remove(unused)

@@ -55,3 +55,10 @@ def test_products_bought_together_are_those_of_a_loop(spark, per_task):
     found = products_bought_together(spark.createDataFrame(sales, "customer_id string, product string"), per_task).collect()
     assert len(found) == len(want)
     assert {(r.product_a, r.product_b): (r.customers, pytest.approx(r.lift)) for r in found} == want
+
+
+def test_pairs_of_products_are_counted_without_their_names(spark):
+    sales = spark.createDataFrame([("a", "P"), ("a", "Q")], "customer_id string, product string")
+    plan = products_bought_together(sales)._jdf.queryExecution().executedPlan().toString()
+    counted = [line for line in plan.splitlines() if "count(" in line and "_a#" in line and "_b#" in line]
+    assert counted and not any("product" in line for line in counted)

@@ -74,3 +74,9 @@ def test_scans_push_filters_and_prune_columns(spark, folder):
     daily = marts.daily_category(queries.silver_unified(spark, folder))
     read_schema = [line for line in plan(daily).splitlines() if line.startswith("ReadSchema")][0]
     assert "customer_id" not in read_schema and "product" not in read_schema and "_ingested_at" not in read_schema
+
+
+def test_a_parsed_message_is_searched_once_for_all_fields(raw_chain):
+    _, stream, _ = raw_chain
+    physical = stream._jdf.queryExecution().executedPlan().toString()
+    assert ", $.sale_id" not in physical and physical.count("try_variant_get(p#") == 1

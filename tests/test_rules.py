@@ -10,6 +10,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from brinelake.functions.times import times_before
 from brinelake.operators import marts, silver, unify
 from brinelake.schemas import CSV_HEADER, TOPIC_RECORD_SCHEMA
 from brinelake.sources.csv_drop import bronze_batch
@@ -212,3 +213,13 @@ def test_nan_totals_are_skipped_but_counted(spark):
     assert day.orders == 2 and day.revenue == 10.0 and day.avg_line_total == 10.0
     only_nan = marts.daily_category(rows.where(F.col("sale_id") == "N1")).first()
     assert only_nan.orders == 1 and only_nan.revenue is None and only_nan.avg_line_total is None
+
+
+def test_times_before_counts_like_a_search_through_all_of_them(spark):
+    day = [dt.datetime(2026, 1, d, tzinfo=dt.timezone.utc) for d in range(1, 13)]
+    for count in (1, 2, 5, 11):
+        times = sorted([*day[1 : count + 1], day[1]])
+        rows = spark.createDataFrame([(t,) for t in [*day, None]], "time timestamp")
+        found = rows.select("time", times_before(F.col("time"), times), times_before(F.col("time"), times, including=True)).collect()
+        assert [r[1] for r in found] == [*(sum(t < d for t in times) for d in day), 0]
+        assert [r[2] for r in found] == [*(sum(t <= d for t in times) for d in day), 0]
